@@ -7,7 +7,7 @@ import pytest
 from clientele.operators import cleaning, features
 from clientele.operators.kpis import score_distribution_sql
 from clientele.plans import queries
-from conftest import assert_same_rows, duck
+from oracle_helpers import assert_same_rows, duck
 
 CASES = {
     "drop_missing_customer": (queries.drop_missing_customer, cleaning.DROP_MISSING_CUSTOMER_SQL),
