@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.operators import cleaning, features, kpis
+from clientele.operators import cleaning, features, insights, kpis
 from clientele.plans import jobs
 from clientele.session import run_folder
-from clientele.sources.tables import read_invoice_lines
+from clientele.sources.tables import read_invoice_lines, read_model_replies
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +131,26 @@ def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines -> clean lines -> customer features -> customers per RFM score."""
     return kpis.kpi_score_distribution(_features(spark, tables_dir))
+
+
+# Narrative replies -------------------------------------------------------------
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_parse(read_model_replies(spark, tables_dir))
+
+
+def insight_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _parsed(spark, tables_dir)
+
+
+def insight_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_recommendations(_parsed(spark, tables_dir))
+
+
+def insight_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insight_segment_rows(_parsed(spark, tables_dir))
+
+
+def latest_insight_per_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = insights.parse_replies(read_model_replies(spark, tables_dir))
+    return insights.latest_insight_per_report(parsed)

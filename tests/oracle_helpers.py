@@ -21,6 +21,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
