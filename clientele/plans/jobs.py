@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, features
+from clientele.schemas import RAW_LINES
+from clientele.sources import archives as archive_sources
 
 log = logging.getLogger(__name__)
 
@@ -83,3 +85,34 @@ def customers_load(scored: DataFrame, output_path: str) -> DataFrame:
     that filter on a segment or on predicted churners read only those folders.
     """
     return write_table(serve_customers(scored), output_path, partition_by=["label", "churn_predicted"])
+
+
+def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
+    """Decode every sheet of every uploaded workbook into one raw line table.
+
+    Writes the lines at ``output_path`` and, beside it, a report of archives
+    and members that yielded no rows, with the reason. Returns both tables.
+    """
+    rows = archive_sources.workbook_line_rows(archives)
+    lines = rows.where(F.col("reason").isNull()).select(
+        "archive_id", "member", "sheet", "row_number", *archive_sources.LINE_FIELDS
+    )
+    table = write_table(lines, output_path)
+    report = archive_sources.unreadable_members(archives)
+    problems = write_table(report, output_path.rstrip("/") + "_unreadable")
+    for row in problems.collect():
+        log.warning("unreadable upload %s %s: %s", row["archive_id"], row["member"], row["reason"])
+    return table, problems
+
+
+def union_batches(landed: DataFrame, workbook: DataFrame) -> DataFrame:
+    """Landed lines and workbook lines as one raw table, aligned by column name.
+
+    Workbook rows carry their archive's id and upload time; landed rows carry
+    their source file. Every row is kept.
+    """
+    columns = [f.name for f in RAW_LINES.fields]
+    book = workbook.select(*archive_sources.LINE_FIELDS, "received_at", "archive_id")
+    return landed.select(*columns).unionByName(book, allowMissingColumns=True).select(
+        *columns, F.col("archive_id").cast("bigint").alias("archive_id")
+    )

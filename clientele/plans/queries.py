@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clientele.operators import cleaning, features, insights, kpis
 from clientele.plans import jobs
 from clientele.session import run_folder
-from clientele.sources.tables import read_invoice_lines, read_model_replies
+from clientele.sources import archives
+from clientele.sources.tables import read_invoice_lines, read_model_replies, read_workbook_archives
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,3 +155,27 @@ def insight_segment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_insight_per_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = insights.parse_replies(read_model_replies(spark, tables_dir))
     return insights.latest_insight_per_report(parsed)
+
+
+# Archives and workbooks ---------------------------------------------------------
+
+def archive_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.archive_expand(read_workbook_archives(spark, tables_dir))
+
+
+def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.workbook_scan(read_workbook_archives(spark, tables_dir))
+
+
+def header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archives.header_map(archives.workbook_scan(read_workbook_archives(spark, tables_dir)))
+
+
+def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, _ = jobs.workbook_ingest(read_workbook_archives(spark, tables_dir), run_folder(spark, "workbook_lines"))
+    return lines
+
+
+def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    workbook = archives.workbook_lines(read_workbook_archives(spark, tables_dir))
+    return jobs.union_batches(_raw(spark, tables_dir), workbook)
