@@ -152,7 +152,8 @@ def _silhouette_values(points: DataFrame, anchors: DataFrame, features: list[str
     block_of = F.pmod(F.xxhash64("_id"), F.lit(blocks))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = anchor_rows.select("*", block_of.alias("_a"), every.alias("_b"))
-    right = base.select("*", every.alias("_a"), block_of.alias("_b"))
+    # Fresh column identities, so that the two sides of the cogroup are distinct.
+    right = base.select(*[F.col(c).alias(c) for c in base.columns], every.alias("_a"), block_of.alias("_b"))
 
     def kernel(a: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         return _distance_sums(a, t, features)

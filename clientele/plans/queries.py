@@ -8,9 +8,10 @@ checkpoint folder of the session (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clientele.operators import cleaning, features, insights, kpis
-from clientele.plans import jobs
+from clientele.operators import churn_model, cleaning, evaluation, features, insights, kpis, sampling
+from clientele.plans import churn, jobs
 from clientele.session import run_folder
 from clientele.sources import archives
 from clientele.sources.tables import read_invoice_lines, read_model_replies, read_workbook_archives
@@ -179,3 +180,99 @@ def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     workbook = archives.workbook_lines(read_workbook_archives(spark, tables_dir))
     return jobs.union_batches(_raw(spark, tables_dir), workbook)
+
+
+# Churn model -----------------------------------------------------------------
+# The registered queries run the churn model with a small budget (fewer trees
+# and trials) so that they finish in minutes on one machine; the library
+# defaults keep the full budget of the reference workload.
+
+QUICK_PARAMS = churn_model.BoostingParams(n_estimators=30)
+QUICK_SPACE = churn_model.SearchSpace(n_estimators=(10, 40))
+QUICK_BUDGET = churn.ChurnBudget(trials=3, folds=5, space=QUICK_SPACE, untuned=QUICK_PARAMS)
+
+
+def _train_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train, _ = churn.training_rows(_features(spark, tables_dir))
+    return train
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.feature_matrix(_features(spark, tables_dir))
+
+
+def ordered_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.ordered_split(_features(spark, tables_dir).select("customer_id", "churn"))
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = sampling.ordered_split(_features(spark, tables_dir).select("customer_id", "churn"))
+    return sampling.stratified_folds(split.where("split = 'train'").drop("split"))
+
+
+def minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.minority_neighbours(_train_matrix(spark, tables_dir), exact=True)
+
+
+def approx_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.minority_neighbours(_train_matrix(spark, tables_dir), exact=False)
+
+
+def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.smote_oversample(_train_matrix(spark, tables_dir))
+
+
+def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train = _train_matrix(spark, tables_dir)
+    return sampling.class_balance(train, sampling.smote_oversample(train))
+
+
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_model.cross_validate(_train_matrix(spark, tables_dir), QUICK_PARAMS, folds=5)
+
+
+def tune_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_model.tune_search(_train_matrix(spark, tables_dir), n_trials=QUICK_BUDGET.trials,
+                                   folds=QUICK_BUDGET.folds, space=QUICK_SPACE)
+
+
+def _fitted(spark: SparkSession, tables_dir: str):
+    train = _train_matrix(spark, tables_dir)
+    return churn_model.train_churn(sampling.smote_oversample(train), QUICK_PARAMS)
+
+
+def train_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on the balanced training rows; one row describing the fitted ensemble."""
+    train = _train_matrix(spark, tables_dir)
+    balanced = sampling.smote_oversample(train)
+    model = churn_model.train_churn(balanced, QUICK_PARAMS)
+    trees = model.stages[-1]
+    pairs = churn_model.churn_scores(model, train).select(
+        F.col("churn").alias("label"), F.col("churn_probability").alias("score")
+    )
+    auc = evaluation.roc_auc(pairs).first()["auc"]
+    return spark.createDataFrame(
+        [(trees.getNumTrees, trees.totalNumNodes, balanced.count(), auc)],
+        "trees int, total_nodes int, training_rows bigint, train_auc double",
+    )
+
+
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _fitted(spark, tables_dir)
+    scored = churn_model.churn_scores(model, sampling.feature_matrix(_features(spark, tables_dir)))
+    return scored.select("customer_id", "churn", "churn_probability", "churn_predicted")
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_model.feature_importance(_fitted(spark, tables_dir))
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the model with threshold and features, reload it, and batch-score every customer."""
+    path = run_folder(spark, "churn_model")
+    churn_model.save_model(_fitted(spark, tables_dir), 0.5, path)
+    return churn_model.score_with_stored_model(spark, path, _features(spark, tables_dir))
+
+
+def churn_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn.churn_training(_features(spark, tables_dir), run_folder(spark, "churn_training"), QUICK_BUDGET)
