@@ -253,3 +253,17 @@ def segment_summary(customers: DataFrame, columns: list[str] = ("recency", "freq
         out += [exact_mean_half_even(f"_{c}_sum", f"{c}_count", scales.get(c, 0), 1).alias(f"{c}_mean"),
                 F.col(f"{c}_count")]
     return grouped.select(*out)
+
+
+STANDARDIZE_SQL_TEMPLATE = """
+WITH {features_cte}
+SELECT customer_id,
+       CASE WHEN stddev_pop(recency) OVER () > 0
+            THEN (recency - avg(recency) OVER ()) / stddev_pop(recency) OVER () ELSE 0 END AS z_recency,
+       CASE WHEN stddev_pop(frequency) OVER () > 0
+            THEN (frequency - avg(frequency) OVER ()) / stddev_pop(frequency) OVER () ELSE 0 END AS z_frequency,
+       CASE WHEN stddev_pop(CAST(monetary AS DOUBLE)) OVER () > 0
+            THEN (CAST(monetary AS DOUBLE) - avg(CAST(monetary AS DOUBLE)) OVER ())
+                 / stddev_pop(CAST(monetary AS DOUBLE)) OVER () ELSE 0 END AS z_monetary
+FROM features
+"""

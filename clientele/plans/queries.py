@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import churn_model, cleaning, evaluation, features, insights, kpis, sampling
-from clientele.plans import churn, jobs
+from clientele.operators import (churn_model, cleaning, clustering, evaluation, features, insights, kpis,
+                                  sampling, segmentation)
+from clientele.plans import churn, jobs, segments
 from clientele.session import run_folder
 from clientele.sources import archives
 from clientele.sources.tables import read_invoice_lines, read_model_replies, read_workbook_archives
@@ -276,3 +277,33 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.churn_training(_features(spark, tables_dir), run_folder(spark, "churn_training"), QUICK_BUDGET)
+
+
+# Segmentation ------------------------------------------------------------------
+# select_k and segment_customers use three starts per k in the registered
+# queries; the library default is ten.
+
+QUICK_STARTS = 3
+
+
+def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segmentation.standardize(_features(spark, tables_dir))
+
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _standardized(spark, tables_dir).select("customer_id", *segmentation.Z_RFM)
+
+
+def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = clustering.kmeans_segments(_standardized(spark, tables_dir), k=4)
+    return out.select("customer_id", *segmentation.Z_RFM, "segment")
+
+
+def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, _ = clustering.select_k(_standardized(spark, tables_dir), starts=QUICK_STARTS)
+    return table
+
+
+def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.segment_customers(_features(spark, tables_dir), run_folder(spark, "segments"),
+                                      starts=QUICK_STARTS)
