@@ -116,3 +116,19 @@ def union_batches(landed: DataFrame, workbook: DataFrame) -> DataFrame:
     return landed.select(*columns).unionByName(book, allowMissingColumns=True).select(
         *columns, F.col("archive_id").cast("bigint").alias("archive_id")
     )
+
+
+# DuckDB statement of the transactions serving table over a view named invoice_lines.
+TRANSACTIONS_SQL = """
+WITH clean AS (
+  SELECT invoice, stock_code, description, quantity, invoice_date,
+         CAST(price AS DECIMAL(18,4)) AS price, customer_id, country,
+         CAST(quantity * CAST(price AS DECIMAL(18,4)) AS DECIMAL(29,4)) AS revenue
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND quantity > 0 AND price > 0 AND NOT isnan(price)
+    AND coalesce(NOT starts_with(invoice, 'C'), true))
+SELECT invoice, stock_code, description, quantity, invoice_date,
+       TRY_CAST(round(price, 2) AS DECIMAL(10,2)) AS price, customer_id, country,
+       TRY_CAST(round(revenue, 2) AS DECIMAL(10,2)) AS revenue
+FROM clean
+"""

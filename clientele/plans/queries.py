@@ -14,7 +14,10 @@ from clientele.operators import (churn_model, cleaning, clustering, evaluation,
                                   sampling, segmentation)
 from clientele.plans import churn, jobs, segments
 from clientele.session import run_folder
+from clientele.schemas import MODEL_REPLIES, RAW_LINES, WORKBOOK_ARCHIVES
 from clientele.sources import archives
+from clientele.streaming import incremental
+from clientele.streaming import jobs as streaming
 from clientele.sources.tables import read_invoice_lines, read_model_replies, read_workbook_archives
 
 
@@ -307,3 +310,54 @@ def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_customers(_features(spark, tables_dir), run_folder(spark, "segments"),
                                       starts=QUICK_STARTS)
+
+
+# Streaming and incremental jobs --------------------------------------------------
+# Each query runs its job over everything that has landed (availableNow) and
+# returns the resulting table.
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = run_folder(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.read_stream(spark, tables_dir, RAW_LINES, glob="invoice_lines.parquet")
+
+
+def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_clean_lines")
+    streaming.stream_clean_lines(_lines_stream(spark, tables_dir), out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_cleaning_audit")
+    streaming.stream_cleaning_audit(_lines_stream(spark, tables_dir), out, ckpt).awaitTermination()
+    return streaming.latest_audit(spark, out)
+
+
+def stream_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_customer_rfm")
+    streaming.stream_customer_rfm(_lines_stream(spark, tables_dir), out, ckpt).awaitTermination()
+    return streaming.current_rfm(spark, out)
+
+
+def stream_reply_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_reply_parse")
+    replies = streaming.read_stream(spark, tables_dir, MODEL_REPLIES, glob="model_replies.parquet")
+    streaming.stream_reply_parse(replies, out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def archive_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "archive_incremental_ingest")
+    uploads = streaming.read_stream(spark, tables_dir, WORKBOOK_ARCHIVES, glob="workbook_archives.parquet")
+    streaming.archive_incremental_ingest(uploads, out, ckpt).awaitTermination()
+    return streaming.ingested_lines(spark, out)
+
+
+def incremental_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = run_folder(spark, "incremental_clean")
+    incremental.incremental_clean(_raw(spark, tables_dir), table)
+    return incremental.committed_lines(spark, table)
