@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientele.session import materialize
+
 # Sampled keys per bucket when choosing bounds, and the largest sample kept.
 SAMPLE_PER_BUCKET = 40
 MAX_SAMPLE = 200_000
@@ -81,7 +83,12 @@ def bucket_of(df: DataFrame, keys: list[str], bounds: list[tuple]) -> Column:
 
 def with_buckets(df: DataFrame, keys: list[str], num_buckets: int | None = None,
                  name: str = "_bucket") -> DataFrame:
-    """Add an ordered bucket number: every key in bucket i sorts before bucket i + 1."""
+    """Add an ordered bucket number: every key in bucket i sorts before bucket i + 1.
+
+    The input is materialised first, so choosing the bounds (a count and a
+    sample) and the passes that follow read it once instead of recomputing it.
+    """
+    df = materialize(df)
     bounds = frozen_bounds(df, keys, _buckets(df, num_buckets))
     return df.withColumn(name, bucket_of(df, keys, bounds))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import (churn_model, cleaning, clustering, evaluation, features, insights, kpis,
-                                  sampling, segmentation)
+                                  narrative, sampling, segmentation)
 from clientele.plans import churn, jobs, segments
 from clientele.session import run_folder
 from clientele.schemas import MODEL_REPLIES, RAW_LINES, WORKBOOK_ARCHIVES
@@ -361,3 +361,8 @@ def incremental_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = run_folder(spark, "incremental_clean")
     incremental.incremental_clean(_raw(spark, tables_dir), table)
     return incremental.committed_lines(spark, table)
+
+
+def insights_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed replies written as JSON lines and read back."""
+    return narrative.write_insights_json(_parsed(spark, tables_dir), run_folder(spark, "insights_json"))

@@ -65,3 +65,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return os.path.join(base, "clientele-runs", name, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, so several passes over it do not recompute it.
+
+    Uses a reliable checkpoint in the session's checkpoint folder, which
+    survives the loss of executors; without a checkpoint folder the rows are
+    persisted in memory and on disk instead.
+    """
+    from pyspark import StorageLevel
+
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = checkpoint_folder(df.sparkSession)
+        if folder:
+            sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
