@@ -366,3 +366,8 @@ def incremental_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insights_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed replies written as JSON lines and read back."""
     return narrative.write_insights_json(_parsed(spark, tables_dir), run_folder(spark, "insights_json"))
+
+
+def unreadable_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives and workbook members that yield no lines, with the reason."""
+    return archives.unreadable_members(read_workbook_archives(spark, tables_dir))
