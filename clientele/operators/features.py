@@ -47,8 +47,15 @@ def customer_aggregates(clean: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
+def snapshot_from_customers(customers: DataFrame) -> DataFrame:
+    """The snapshot from per-customer last purchases: the same value without rescanning lines."""
+    return customers.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
+
+
+def with_recency(customers: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Add recency: whole days from the last purchase to the snapshot."""
+    if snapshot is None:
+        snapshot = snapshot_from_customers(customers)
     # The snapshot is a single row.
     return customers.crossJoin(F.broadcast(snapshot)).withColumn(
         "recency", elapsed_days("last_purchase", "snapshot")
@@ -57,7 +64,7 @@ def with_recency(customers: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
     """Per customer: recency in whole days, distinct invoices, total revenue."""
-    base = with_recency(customer_aggregates(clean), snapshot_date(clean))
+    base = with_recency(customer_aggregates(clean))
     return base.select("customer_id", "recency", "frequency", "monetary")
 
 
@@ -96,12 +103,14 @@ def purchase_gaps(clean: DataFrame, chunk: str = "hour") -> DataFrame:
         "customer_id", "invoice_date", F.date_trunc(chunk, "invoice_date").alias("_chunk")
     )
     inside = Window.partitionBy("customer_id", "_chunk").orderBy("invoice_date")
-    within = lines.select(
-        "customer_id",
+    windowed = lines.select(
+        "customer_id", "_chunk", "invoice_date",
         elapsed_days(F.lag("invoice_date").over(inside), F.col("invoice_date")).alias("gap"),
         (F.row_number().over(inside) > 1).alias("_pair"),
-    ).where("_pair").drop("_pair")
-    chunks = lines.groupBy("customer_id", "_chunk").agg(
+    )
+    within = windowed.where("_pair").select("customer_id", "gap")
+    # Already partitioned by (customer, chunk): this aggregate needs no new shuffle.
+    chunks = windowed.groupBy("customer_id", "_chunk").agg(
         F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last")
     )
     across = Window.partitionBy("customer_id").orderBy("_chunk")
@@ -196,7 +205,7 @@ def rfm_score(rfm: DataFrame) -> DataFrame:
 def customer_features(clean: DataFrame, threshold_days: int = CHURN_THRESHOLD_DAYS,
                       num_partitions: int | None = None) -> DataFrame:
     """The 16-column customer feature table from clean lines, one row per customer."""
-    base = with_recency(customer_aggregates(clean), snapshot_date(clean))
+    base = with_recency(customer_aggregates(clean))
     base = base.withColumn("avg_basket", F.col("monetary").cast("double") / F.col("lines"))
     base = base.withColumn("churn", churn_flag("recency", threshold_days))
     base = attach_behavior(base, purchase_gaps(clean))
@@ -205,7 +214,7 @@ def customer_features(clean: DataFrame, threshold_days: int = CHURN_THRESHOLD_DA
 
 def behavior(clean: DataFrame) -> DataFrame:
     """Per customer: mean gap with its fallback to recency, and favourite month."""
-    base = with_recency(customer_aggregates(clean), snapshot_date(clean))
+    base = with_recency(customer_aggregates(clean))
     return attach_behavior(base, purchase_gaps(clean)).select(
         "customer_id", "avg_days_between_purchases", "favorite_month"
     )
