@@ -83,8 +83,11 @@ def customers_load(scored: DataFrame, output_path: str) -> DataFrame:
 
     The two partition columns replace the indexes of a row store: KPI queries
     that filter on a segment or on predicted churners read only those folders.
+    The table is read back with its own schema and column order.
     """
-    return write_table(serve_customers(scored), output_path, partition_by=["label", "churn_predicted"])
+    served = serve_customers(scored)
+    served.write.mode("overwrite").partitionBy("label", "churn_predicted").parquet(output_path)
+    return served.sparkSession.read.schema(served.schema).parquet(output_path).select(*served.columns)
 
 
 def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:

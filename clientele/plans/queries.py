@@ -211,7 +211,8 @@ def ordered_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = sampling.ordered_split(_features(spark, tables_dir).select("customer_id", "churn"))
-    return sampling.stratified_folds(split.where("split = 'train'").drop("split"))
+    folds = sampling.stratified_folds(split.where("split = 'train'").drop("split"))
+    return folds.select("customer_id", "churn", "fold")
 
 
 def minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
