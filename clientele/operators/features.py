@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clientele.functions import elapsed_days, quintile_bucket
 from clientele.operators.cleaning import CLEAN_LINES_SQL
 from clientele.operators.ranking import global_positions
+from clientele.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +35,27 @@ def snapshot_date(clean: DataFrame) -> DataFrame:
 
 
 def customer_aggregates(clean: DataFrame) -> DataFrame:
-    """Everything per customer that one grouped aggregate over the lines gives."""
-    return clean.groupBy("customer_id").agg(
+    """Everything per customer that grouped aggregates over the lines give.
+
+    Two aggregates joined on the customer: the distinct counts (which Spark
+    evaluates by expanding each line once per distinct column) and the two
+    modes are kept apart, because modes evaluated on the expanded rows fall
+    back to a much slower sort-based aggregate. Both outputs are partitioned
+    by customer, so the join adds no shuffle of the lines.
+    """
+    core = clean.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.min("invoice_date").alias("first_purchase"),
         F.count_distinct("invoice").alias("frequency"),
         F.count_distinct("stock_code").alias("n_products"),
         F.sum("revenue").alias("monetary"),
         F.count(F.lit(1)).alias("lines"),
+    )
+    modes = clean.groupBy("customer_id").agg(
         F.mode("country", deterministic=True).alias("country"),
         F.mode(F.month("invoice_date"), deterministic=True).alias("favorite_month"),
     )
+    return core.join(modes, "customer_id")
 
 
 def snapshot_from_customers(customers: DataFrame) -> DataFrame:
@@ -170,19 +181,25 @@ def with_recency_score(customers: DataFrame) -> DataFrame:
 
 
 def with_position_score(customers: DataFrame, value: str, score: str,
-                        num_partitions: int | None = None) -> DataFrame:
+                        num_partitions: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add a quintile score of ``value``, ties split by customer id."""
     ranked = global_positions(
-        customers, [value, "customer_id"], position="_r", total="_n", num_partitions=num_partitions
+        customers, [value, "customer_id"], position="_r", total="_n", num_partitions=num_partitions,
+        bounds_from=bounds_from,
     )
     return ranked.withColumn(score, quintile_bucket("_r", "_n")).drop("_r", "_n")
 
 
 def with_rfm_scores(customers: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add r_score, f_score, m_score and their sum rfm_score."""
-    scored = with_recency_score(customers)
-    scored = with_position_score(scored, "frequency", "f_score", num_partitions)
-    scored = with_position_score(scored, "monetary", "m_score", num_partitions)
+    """Add r_score, f_score, m_score and their sum rfm_score.
+
+    The customer table is materialised once; both rankings take their bounds
+    from it.
+    """
+    base = materialize(customers)
+    scored = with_recency_score(base)
+    scored = with_position_score(scored, "frequency", "f_score", num_partitions, bounds_from=base)
+    scored = with_position_score(scored, "monetary", "m_score", num_partitions, bounds_from=base)
     return scored.withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
 
 
@@ -209,7 +226,8 @@ def customer_features(clean: DataFrame, threshold_days: int = CHURN_THRESHOLD_DA
     base = base.withColumn("avg_basket", F.col("monetary").cast("double") / F.col("lines"))
     base = base.withColumn("churn", churn_flag("recency", threshold_days))
     base = attach_behavior(base, purchase_gaps(clean))
-    return with_rfm_scores(base, num_partitions).select(*FEATURE_COLUMNS)
+    # Materialised: every consumer (KPIs, segmentation, churn) reads the table several times.
+    return materialize(with_rfm_scores(base, num_partitions).select(*FEATURE_COLUMNS))
 
 
 def behavior(clean: DataFrame) -> DataFrame:

@@ -82,14 +82,18 @@ def bucket_of(df: DataFrame, keys: list[str], bounds: list[tuple]) -> Column:
 
 
 def with_buckets(df: DataFrame, keys: list[str], num_buckets: int | None = None,
-                 name: str = "_bucket") -> DataFrame:
+                 name: str = "_bucket", bounds_from: DataFrame | None = None) -> DataFrame:
     """Add an ordered bucket number: every key in bucket i sorts before bucket i + 1.
 
-    The input is materialised first, so choosing the bounds (a count and a
+    Bounds are sampled from ``bounds_from`` when given (any table with the
+    same key values, typically an already materialised one). Otherwise the
+    input is materialised first, so choosing the bounds (a count and a
     sample) and the passes that follow read it once instead of recomputing it.
     """
-    df = materialize(df)
-    bounds = frozen_bounds(df, keys, _buckets(df, num_buckets))
+    if bounds_from is None:
+        df = materialize(df)
+        bounds_from = df
+    bounds = frozen_bounds(bounds_from, keys, _buckets(df, num_buckets))
     return df.withColumn(name, bucket_of(df, keys, bounds))
 
 
@@ -106,13 +110,15 @@ def _offsets(per_bucket: DataFrame, values: list[str], descending: bool = False)
 
 
 def global_positions(df: DataFrame, order: list[str], position: str = "position",
-                     total: str | None = None, num_partitions: int | None = None) -> DataFrame:
+                     total: str | None = None, num_partitions: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Add the exact 1-based position of each row in ascending ``order``.
 
     ``order`` must be a total order (end it with a unique key). ``total``
-    optionally adds the row count as a column.
+    optionally adds the row count as a column. ``bounds_from`` as in
+    ``with_buckets``.
     """
-    bucketed = with_buckets(df, order, num_partitions)
+    bucketed = with_buckets(df, order, num_partitions, bounds_from=bounds_from)
     inside = Window.partitionBy("_bucket").orderBy(*order)
     local = bucketed.withColumn("_local", F.row_number().over(inside))
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
