@@ -34,7 +34,7 @@ def snapshot_date(clean: DataFrame) -> DataFrame:
     return clean.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
 
 
-def customer_aggregates(clean: DataFrame) -> DataFrame:
+def customer_aggregates(clean: DataFrame, with_modes: bool = True) -> DataFrame:
     """Everything per customer that grouped aggregates over the lines give.
 
     Two aggregates joined on the customer: the distinct counts (which Spark
@@ -51,6 +51,8 @@ def customer_aggregates(clean: DataFrame) -> DataFrame:
         F.sum("revenue").alias("monetary"),
         F.count(F.lit(1)).alias("lines"),
     )
+    if not with_modes:
+        return core
     modes = clean.groupBy("customer_id").agg(
         F.mode("country", deterministic=True).alias("country"),
         F.mode(F.month("invoice_date"), deterministic=True).alias("favorite_month"),
@@ -75,13 +77,13 @@ def with_recency(customers: DataFrame, snapshot: DataFrame | None = None) -> Dat
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
     """Per customer: recency in whole days, distinct invoices, total revenue."""
-    base = with_recency(customer_aggregates(clean))
+    base = with_recency(customer_aggregates(clean, with_modes=False))
     return base.select("customer_id", "recency", "frequency", "monetary")
 
 
 def customer_profile(clean: DataFrame) -> DataFrame:
     """Per customer: first and last purchase, distinct products, mean revenue per line."""
-    base = customer_aggregates(clean)
+    base = customer_aggregates(clean, with_modes=False)
     return base.select(
         "customer_id", "first_purchase", "last_purchase", "n_products",
         (F.col("monetary").cast("double") / F.col("lines")).alias("avg_basket"),
@@ -232,7 +234,7 @@ def customer_features(clean: DataFrame, threshold_days: int = CHURN_THRESHOLD_DA
 
 def behavior(clean: DataFrame) -> DataFrame:
     """Per customer: mean gap with its fallback to recency, and favourite month."""
-    base = with_recency(customer_aggregates(clean))
+    base = with_recency(customer_aggregates(clean, with_modes=False)).join(favorite_month(clean), "customer_id")
     return attach_behavior(base, purchase_gaps(clean)).select(
         "customer_id", "avg_days_between_purchases", "favorite_month"
     )
