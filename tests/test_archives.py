@@ -78,6 +78,7 @@ BOOK_B = make_workbook({
 
 def _archives(spark):
     good = make_zip({"a.xlsx": BOOK_A, "sub/b.xlsx": BOOK_B, "README.txt": b"hello", "__MACOSX/._a.xlsx": b"x"})
+    # A truncated upload, corrupted on purpose for the test.
     bad = good[: len(good) // 2]
     rows = [(1, "in/good.zip", dt.datetime(2021, 1, 1), good), (2, "in/bad.zip", dt.datetime(2021, 1, 2), bad),
             (3, "in/good.zip", dt.datetime(2021, 1, 3), good)]
