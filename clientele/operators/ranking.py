@@ -1,15 +1,15 @@
 """Exact global positions and running totals without a single-partition window.
 
 A window with no ``partitionBy`` sends every row to one task. Instead the rows
-are split into ordered buckets by bounds taken from a hash-selected sample of
-the sort key and frozen as literals, so the bucket of a row is a fixed
-function of its key: every branch of a plan, and every retried task, sees the
-same buckets. Rows are numbered (or summed) inside each bucket by a window
-partitioned on the bucket, and a table with one row per bucket gives each
-bucket its offset, which a broadcast join adds back.
+are range-partitioned on the sort key and checkpointed, which fixes an ordered
+set of partitions that every later pass and retried task sees alike. Rows are
+numbered (or summed) inside each partition, and a table with one row per
+partition gives each partition its offset, which a broadcast join adds back.
 
 The sort key must end in a unique column, which is also what makes one value
-shared by a third of the rows harmless: the bounds split it by that column.
+shared by a third of the rows harmless: the partition bounds split it by that
+column. ``with_buckets`` offers the same ordered split as a column computed
+from bounds frozen as literals, for small bucket counts.
 """
 
 from __future__ import annotations
@@ -109,26 +109,47 @@ def _offsets(per_bucket: DataFrame, values: list[str], descending: bool = False)
     )
 
 
+def range_sorted(df: DataFrame, order: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, then checkpointed.
+
+    Spark's range partitioner samples the composite key, so even a value shared
+    by a third of the rows is split across partitions by the trailing unique
+    column. The checkpoint fixes which rows each partition holds and their
+    order, so every later pass and every retried task sees the same layout.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in order]
+    return materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+
+
+_LOCAL_BITS = 33
+
+
 def global_positions(df: DataFrame, order: list[str], position: str = "position",
                      total: str | None = None, num_partitions: int | None = None,
                      bounds_from: DataFrame | None = None) -> DataFrame:
     """Add the exact 1-based position of each row in ascending ``order``.
 
     ``order`` must be a total order (end it with a unique key). ``total``
-    optionally adds the row count as a column. ``bounds_from`` as in
-    ``with_buckets``.
+    optionally adds the row count as a column. Positions inside a partition
+    come from ``monotonically_increasing_id`` over the sorted, checkpointed
+    partition (its high bits are the partition index), so no window or
+    further shuffle is needed; a table with one row per partition supplies
+    the offsets. ``bounds_from`` is accepted for callers of the bucketed
+    variant and not needed here.
     """
-    bucketed = with_buckets(df, order, num_partitions, bounds_from=bounds_from)
-    inside = Window.partitionBy("_bucket").orderBy(*order)
-    local = bucketed.withColumn("_local", F.row_number().over(inside))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a bounded broadcast.
-    out = local.join(F.broadcast(_offsets(sizes, ["_size"])), "_bucket").withColumn(
+    ordered = range_sorted(df, order, num_partitions).withColumn("_row_id", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_bucket", F.shiftright("_row_id", _LOCAL_BITS)).withColumn(
+        "_local", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)) + 1
+    )
+    sizes = ordered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: a bounded broadcast.
+    out = ordered.join(F.broadcast(_offsets(sizes, ["_size"])), "_bucket").withColumn(
         position, F.col("_size_offset") + F.col("_local")
     )
     if total:
         out = out.withColumn(total, F.col("_size_grand"))
-    return out.drop("_bucket", "_local", "_size_offset", "_size_grand")
+    return out.drop("_row_id", "_bucket", "_local", "_size_offset", "_size_grand")
 
 
 def running_totals(df: DataFrame, order: list[str], values: list[str], descending: bool = False,
@@ -138,7 +159,7 @@ def running_totals(df: DataFrame, order: list[str], values: list[str], descendin
     ``order`` must be a total order. With ``descending`` the sums run from the
     largest key down. Adds ``<value><suffix>`` and ``<value>_total`` columns.
     """
-    bucketed = with_buckets(df, order, num_partitions)
+    bucketed = range_sorted(df, order, num_partitions).withColumn("_bucket", F.spark_partition_id())
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     inside = Window.partitionBy("_bucket").orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.select("*", *[F.sum(v).over(inside).alias(f"_{v}_local") for v in values])
