@@ -47,3 +47,19 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert table.where("chosen").first()["k"] == 3
     out = clustering.kmeans_segments(pts, 3, starts=2).select("truth", "segment").distinct().collect()
     assert len(out) == 3 and len({r.segment for r in out}) == 3
+
+
+def test_approx_silhouette_is_close_and_repeatable(spark):
+    # Made-up points: three overlapping clusters, more customers than anchors.
+    rng = np.random.default_rng(3)
+    rows = []
+    for c, centre in enumerate([(0, 0, 0), (2, 1, 0), (0, 2, 2)]):
+        for i in range(2000):
+            rows.append((f"q{c}-{i}", *[float(v) for v in rng.normal(centre, 0.8)], c))
+    pts = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double, segment int")
+    exact = segmentation.silhouette(pts).first()["silhouette"]
+    est = segmentation.approx_silhouette(pts, anchors=1500).first()
+    assert est["anchors"] < 6000 and "sampled" in est["method"]
+    assert abs(est["silhouette"] - exact) <= 0.05 * abs(exact)
+    again = segmentation.approx_silhouette(pts.repartition(5), anchors=1500).first()
+    assert again["silhouette"] == pytest.approx(est["silhouette"], rel=1e-12) and again["anchors"] == est["anchors"]
