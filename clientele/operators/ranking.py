@@ -8,95 +8,16 @@ partition gives each partition its offset, which a broadcast join adds back.
 
 The sort key must end in a unique column, which is also what makes one value
 shared by a third of the rows harmless: the partition bounds split it by that
-column. ``with_buckets`` offers the same ordered split as a column computed
-from bounds frozen as literals, for small bucket counts.
+column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.session import materialize
 
-# Sampled keys per bucket when choosing bounds, and the largest sample kept.
-SAMPLE_PER_BUCKET = 40
-MAX_SAMPLE = 200_000
-MAX_BUCKETS = 2048
-
-
-def _buckets(df: DataFrame, num_buckets: int | None) -> int:
-    n = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n, MAX_BUCKETS))
-
-
-def _null_first(value):
-    return (value is not None, value)
-
-
-def frozen_bounds(df: DataFrame, keys: list[str], num_buckets: int) -> list[tuple]:
-    """Up to ``num_buckets - 1`` increasing key tuples that cut ``df`` into even ranges.
-
-    The sample is chosen by a hash of the key, so it does not depend on row
-    order or partitioning, and its size is bounded by ``MAX_SAMPLE``.
-    """
-    if num_buckets <= 1:
-        return []
-    rows = df.count()
-    if rows == 0:
-        return []
-    want = min(MAX_SAMPLE, SAMPLE_PER_BUCKET * num_buckets)
-    fraction = min(1.0, want / rows)
-    threshold = int(fraction * (1 << 31))
-    picked = df.select(*keys).where(
-        F.pmod(F.xxhash64(*keys), F.lit(1 << 31)) < F.lit(threshold)
-    ).limit(MAX_SAMPLE).collect()
-    sample = sorted((tuple(r) for r in picked), key=lambda t: tuple(_null_first(v) for v in t))
-    if not sample:
-        return []
-    step = len(sample) / num_buckets
-    bounds: list[tuple] = []
-    for i in range(1, num_buckets):
-        b = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
-def bucket_of(df: DataFrame, keys: list[str], bounds: list[tuple]) -> Column:
-    """Number of bounds at or below the row's key: a binary search written as CASE."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k) for k in keys])
-
-    def literal(bound: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, bound)])
-
-    def search(lo: int, hi: int) -> Column:
-        # The answer lies in [lo, hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= literal(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(bounds))
-
-
-def with_buckets(df: DataFrame, keys: list[str], num_buckets: int | None = None,
-                 name: str = "_bucket", bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add an ordered bucket number: every key in bucket i sorts before bucket i + 1.
-
-    Bounds are sampled from ``bounds_from`` when given (any table with the
-    same key values, typically an already materialised one). Otherwise the
-    input is materialised first, so choosing the bounds (a count and a
-    sample) and the passes that follow read it once instead of recomputing it.
-    """
-    if bounds_from is None:
-        df = materialize(df)
-        bounds_from = df
-    bounds = frozen_bounds(bounds_from, keys, _buckets(df, num_buckets))
-    return df.withColumn(name, bucket_of(df, keys, bounds))
-
-
 def _offsets(per_bucket: DataFrame, values: list[str], descending: bool = False) -> DataFrame:
     """Exclusive prefix sums and totals over the bucket table (one row per bucket)."""
     order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
@@ -135,8 +56,8 @@ def global_positions(df: DataFrame, order: list[str], position: str = "position"
     come from ``monotonically_increasing_id`` over the sorted, checkpointed
     partition (its high bits are the partition index), so no window or
     further shuffle is needed; a table with one row per partition supplies
-    the offsets. ``bounds_from`` is accepted for callers of the bucketed
-    variant and not needed here.
+    the offsets. ``bounds_from`` is accepted for compatibility and unused:
+    the range partitioner samples the input itself.
     """
     ordered = range_sorted(df, order, num_partitions).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_bucket", F.shiftright("_row_id", _LOCAL_BITS)).withColumn(

@@ -103,7 +103,8 @@ def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, D
     table = write_table(lines, output_path)
     report = archive_sources.unreadable_members(archives)
     problems = write_table(report, output_path.rstrip("/") + "_unreadable")
-    for row in problems.collect():
+    # The report table holds every problem; the log shows the first hundred.
+    for row in problems.take(100):
         log.warning("unreadable upload %s %s: %s", row["archive_id"], row["member"], row["reason"])
     return table, problems
 

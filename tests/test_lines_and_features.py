@@ -48,3 +48,9 @@ def test_matches_duckdb(spark, tables_dir, name):
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, name):
     run, sql = CASES[name]
     assert_same_rows(run(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_feature_job_plan_stays_in_the_jvm(spark, small_dir):
+    plan = queries._features(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"):
+        assert marker not in plan
