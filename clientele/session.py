@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "clientele",
                   checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
@@ -56,16 +59,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder.
 
     Each call gets a new path, so a run never overwrites or deletes another run's
-    output.
+    output. Without ``spark.checkpoint.dir`` the session's warehouse folder is
+    used instead, with a warning.
     """
     base = checkpoint_folder(spark)
-    if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; jobs need a shared folder for their outputs"
-        )
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
+    if base:
+        sc = spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(base)
+    else:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("%s is not set; writing job outputs under %s", CHECKPOINT_KEY, base)
     return os.path.join(base, "clientele-runs", name, uuid.uuid4().hex)
 
 
