@@ -246,6 +246,17 @@ def _fitted(spark: SparkSession, tables_dir: str):
     return churn_model.train_churn(sampling.smote_oversample(train), QUICK_PARAMS)
 
 
+def _fitted_with_threshold(spark: SparkSession, tables_dir: str):
+    """The quick model and its threshold: the best-F1 score on the test customers."""
+    train, test = churn.training_rows(_features(spark, tables_dir))
+    model = churn_model.train_churn(sampling.smote_oversample(train), QUICK_PARAMS)
+    pairs = churn_model.churn_scores(model, test).select(
+        F.col("churn").alias("label"), F.col("churn_probability").alias("score")
+    )
+    best = evaluation.best_threshold(pairs).first()
+    return model, float(best["threshold"]) if best else 0.5
+
+
 def train_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the balanced training rows; one row describing the fitted ensemble."""
     train = _train_matrix(spark, tables_dir)
@@ -263,8 +274,8 @@ def train_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _fitted(spark, tables_dir)
-    scored = churn_model.churn_scores(model, sampling.feature_matrix(_features(spark, tables_dir)))
+    model, threshold = _fitted_with_threshold(spark, tables_dir)
+    scored = churn_model.churn_scores(model, sampling.feature_matrix(_features(spark, tables_dir)), threshold)
     return scored.select("customer_id", "churn", "churn_probability", "churn_predicted")
 
 
@@ -275,7 +286,8 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the model with threshold and features, reload it, and batch-score every customer."""
     path = run_folder(spark, "churn_model")
-    churn_model.save_model(_fitted(spark, tables_dir), 0.5, path)
+    model, threshold = _fitted_with_threshold(spark, tables_dir)
+    churn_model.save_model(model, threshold, path)
     return churn_model.score_with_stored_model(spark, path, _features(spark, tables_dir))
 
 
