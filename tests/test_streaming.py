@@ -74,3 +74,25 @@ def test_archive_incremental_ingest_equals_batch(spark, tables_dir):
     batch = spark_rows(queries.workbook_ingest(spark, tables_dir))
     assert sorted(streamed, key=str) == sorted(batch, key=str)
 
+
+
+def test_archive_ingest_decodes_each_archive_once(spark, tables_dir, tmp_path):
+    landing = tmp_path / "uploads"
+    landing.mkdir()
+    table = pq.read_table(os.path.join(tables_dir, "workbook_archives.parquet"))
+    pq.write_table(table.slice(0, 2), str(landing / "batch_0.parquet"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        uploads = streaming.read_stream(spark, str(landing), schemas.WORKBOOK_ARCHIVES, max_files_per_trigger=1)
+        streaming.archive_incremental_ingest(uploads, out, ckpt).awaitTermination()
+        return streaming.ingested_lines(spark, out)
+
+    first = run().count()
+    assert run().count() == first  # a restart with nothing new adds nothing
+    # The rest of the uploads, plus the first archive uploaded again under its old id.
+    pq.write_table(table.slice(2), str(landing / "batch_1.parquet"))
+    pq.write_table(table.slice(0, 1), str(landing / "batch_2.parquet"))
+    final = spark_rows(run().drop("received_at"))
+    batch = spark_rows(queries.workbook_ingest(spark, tables_dir))
+    assert sorted(final, key=str) == sorted(batch, key=str)
