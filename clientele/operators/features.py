@@ -69,10 +69,8 @@ def with_recency(customers: DataFrame, snapshot: DataFrame | None = None) -> Dat
     """Add recency: whole days from the last purchase to the snapshot."""
     if snapshot is None:
         snapshot = snapshot_from_customers(customers)
-    # The snapshot is a single row.
-    return customers.crossJoin(F.broadcast(snapshot)).withColumn(
-        "recency", elapsed_days("last_purchase", "snapshot")
-    ).drop("snapshot")
+    # A scalar subquery: computed once and inlined as a value.
+    return customers.withColumn("recency", elapsed_days(F.col("last_purchase"), snapshot.select("snapshot").scalar()))
 
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:

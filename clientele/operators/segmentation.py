@@ -27,19 +27,17 @@ SEGMENT_NAMES = ["Champions", "Leais", "Em risco", "Perdidos"]
 
 def standardize(customers: DataFrame, columns: list[str] = RFM, prefix: str = "z_") -> DataFrame:
     """Z-score ``columns`` with the population deviation; a constant column becomes 0."""
-    stats = customers.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in columns],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_sd_{c}") for c in columns],
-    )
-    # One row of statistics.
-    joined = customers.crossJoin(F.broadcast(stats))
+    # One struct of statistics as a scalar subquery, computed once.
+    stats = customers.agg(F.struct(
+        *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in columns],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"sd_{c}") for c in columns],
+    )).scalar()
     scaled = [
-        F.when(F.col(f"_sd_{c}") > 0, (F.col(c).cast("double") - F.col(f"_mean_{c}")) / F.col(f"_sd_{c}"))
+        F.when(stats[f"sd_{c}"] > 0, (F.col(c).cast("double") - stats[f"mean_{c}"]) / stats[f"sd_{c}"])
         .otherwise(F.lit(0.0)).alias(f"{prefix}{c}")
         for c in columns
     ]
-    keep = [c for c in customers.columns]
-    return joined.select(*keep, *scaled)
+    return customers.select(*customers.columns, *scaled)
 
 
 def segment_profiles(customers: DataFrame, segment: str = "segment") -> DataFrame:
@@ -97,8 +95,8 @@ def cluster_inertia(points: DataFrame, features: list[str] = Z_RFM, segment: str
     squared = sum(((F.col(c) - F.col(f"_c_{c}")) ** 2 for c in features[1:]),
                   (F.col(features[0]) - F.col(f"_c_{features[0]}")) ** 2)
     totals = joined.agg(F.sum(squared).alias("inertia"))
-    k = cents.agg(F.count(F.lit(1)).cast("int").alias("k"))
-    return k.crossJoin(totals).select("k", F.coalesce("inertia", F.lit(0.0)).alias("inertia"))
+    k = cents.agg(F.count(F.lit(1)).cast("int")).scalar()
+    return totals.select(k.alias("k"), F.coalesce("inertia", F.lit(0.0)).alias("inertia"))
 
 
 # Silhouette ---------------------------------------------------------------

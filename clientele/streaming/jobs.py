@@ -136,11 +136,10 @@ def current_rfm(spark: SparkSession, output: str) -> DataFrame:
         F.count("invoice").alias("frequency"),
         F.sum("s.spend").cast("decimal(38,4)").alias("monetary"),
     )
-    snapshot = per_customer.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
-    # The snapshot is a single row.
-    return per_customer.crossJoin(F.broadcast(snapshot)).select(
+    snapshot = per_customer.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot")).scalar()
+    return per_customer.select(
         "customer_id", "last_purchase",
-        F.timestamp_diff("DAY", F.col("last_purchase"), F.col("snapshot")).alias("recency"),
+        F.timestamp_diff("DAY", F.col("last_purchase"), snapshot).alias("recency"),
         "frequency", "monetary",
     )
 
