@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele.functions.columns import exact_mean_half_even
+from clientele.session import ship_code
 
 RFM = ["recency", "frequency", "monetary"]
 Z_RFM = ["z_recency", "z_frequency", "z_monetary"]
@@ -156,6 +157,7 @@ def _silhouette_values(points: DataFrame, anchors: DataFrame, features: list[str
     def kernel(a: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         return _distance_sums(a, t, features)
 
+    ship_code(points.sparkSession)
     sums = (
         left.groupBy("_a", "_b").cogroup(right.groupBy("_a", "_b"))
         .applyInPandas(kernel, schema=_SUMS)

@@ -92,3 +92,37 @@ def materialize(df):
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per application.
+
+    Steps that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    pickle functions of this package by reference. The package is zipped into
+    the application's own Spark files folder and added with ``addPyFile``, so
+    workers can import it wherever they run.
+    """
+    import io
+    import zipfile
+
+    from pyspark import SparkFiles
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    target = os.path.join(SparkFiles.getRootDirectory(), f"clientele-{uuid.uuid4().hex}.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
