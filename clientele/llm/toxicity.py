@@ -29,7 +29,9 @@ SAMPLE, VOCABULARY = 8_000, 5_000
 BEGINNINGS = (4, 5, 6, 7)
 #: Labelled documents that hold a word before it can enter the vocabulary.
 LEAST_DOCUMENTS = 3
-STEPS, STEP, SPARSITY = 400, 0.5, 2e-4
+#: Standard deviations by which its share of toxic texts must stand out.
+LIFT = 3
+STEPS, STEP, SPARSITY = 800, 1.0, 5e-5
 
 
 @dataclass
@@ -62,7 +64,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def fit(texts: list[np.ndarray], grade: np.ndarray) -> SeverityModel:
     """A model of ``grade`` (0, 1, ...) over the distinct word hashes of each text.
 
-    Gradient steps on the likelihood of the cumulative-link model, each followed by
+    Accelerated gradient steps on the likelihood of the cumulative-link model, each followed by
     shrinking the weights (which sets most to zero) and putting the thresholds in
     order. With one grade only, or no texts, no word has a weight.
     """
@@ -78,30 +80,35 @@ def fit(texts: list[np.ndarray], grade: np.ndarray) -> SeverityModel:
     # How far a word's share of toxic texts is from the share of all, in standard deviations.
     share = bad.mean()
     lift = (held_bad - held * share) / np.sqrt(held * share * (1 - share))
-    usual = np.flatnonzero((held >= LEAST_DOCUMENTS) & (np.abs(lift) >= 2))
+    usual = np.flatnonzero((held >= LEAST_DOCUMENTS) & (np.abs(lift) >= LIFT))
     usual = np.sort(usual[np.argsort(-np.abs(lift[usual]), kind="stable")[:VOCABULARY]])
     number = np.full(len(word), -1)
     number[usual] = np.arange(len(usual))
     known = number[at] >= 0
     row, at = row[known], number[at[known]]
-    weight, seen = np.zeros(len(usual)), np.full(len(usual), 1e-8)
+    # The largest curvature, by a few power steps, sets how far a gradient step may go.
+    probe = np.ones(len(usual))
+    for _ in range(12):
+        probe = np.bincount(at, np.bincount(row, probe[at], minlength=len(texts))[row], minlength=len(usual))
+        curve = np.linalg.norm(probe)
+        probe /= max(curve, 1e-9)
+    rate = 2 * len(texts) / max(curve, 1e-9)
+    weight, ahead = np.zeros(len(usual)), np.zeros(len(usual))
     # Each grade lies between two thresholds; the outer ones are infinite.
-    for _ in range(STEPS):
-        total = np.bincount(row, weight[at], minlength=len(texts))
+    for n in range(STEPS):
+        total = np.bincount(row, ahead[at], minlength=len(texts))
         edge = np.concatenate([[-np.inf], threshold, [np.inf]])
         over, under = _logistic(total - edge[grade]), _logistic(total - edge[grade + 1])
         slope = over + under - 1  # of the loss, by a text's total
-        step = np.bincount(at, slope[row], minlength=len(usual)) / len(texts)
-        seen = 0.9 * seen + 0.1 * step * step
-        rate = STEP / (np.sqrt(seen) + 1e-3) * 0.1
-        weight -= rate * step
-        weight = np.sign(weight) * np.maximum(np.abs(weight) - rate * SPARSITY, 0)
+        moved = ahead - rate * np.bincount(at, slope[row], minlength=len(usual)) / len(texts)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * SPARSITY, 0)
+        ahead, weight = moved + n / (n + 3) * (moved - weight), moved
         likely = np.maximum(over - under, 1e-9)
-        move = np.zeros(top)
         for k in range(top):
             lower, upper = grade == k + 1, grade == k
-            move[k] = ((over * (1 - over) / likely)[lower].sum() - (under * (1 - under) / likely)[upper].sum()) / len(texts)
-        threshold = np.maximum.accumulate(threshold - STEP * move + 1e-6 * np.arange(top))
+            move = (over * (1 - over) / likely)[lower].sum() - (under * (1 - under) / likely)[upper].sum()
+            threshold[k] -= STEP * move / len(texts)
+        threshold = np.maximum.accumulate(threshold + 1e-6 * np.arange(top))
     used = weight != 0
     return SeverityModel(word[usual][used], weight[used], threshold)
 
