@@ -24,7 +24,7 @@ from clientele.llm.batches import map_batches, raw_texts
 from clientele.llm.words import word_hashes
 
 #: Labelled documents that a model is fitted on, and words in its vocabulary, at most.
-SAMPLE, VOCABULARY = 8_000, 5_000
+SAMPLE, VOCABULARY = 5_000, 5_000
 #: Lengths of the beginnings of words, in bytes.
 BEGINNINGS = (4, 5, 6, 7)
 #: Labelled documents that hold a word before it can enter the vocabulary.
