@@ -165,19 +165,21 @@ def with_recency_score(customers: DataFrame) -> DataFrame:
 
     The position of a recency is 1 + the customers with a strictly smaller one,
     read from the recency histogram: one row per distinct number of days, so
-    it is bounded by the span of the data in days.
+    it is bounded by the span of the data in days, which makes it small enough to
+    broadcast. Customers without a dated sale come last and score 1, or 5 if there are
+    no others.
     """
     histogram = customers.groupBy("recency").agg(F.count(F.lit(1)).alias("_count"))
-    before = Window.orderBy("recency").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.col("recency").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
     ranks = histogram.select(
-        "recency",
+        F.col("recency").alias("_recency"),
         (F.coalesce(F.sum("_count").over(before), F.lit(0)) + 1).alias("_r"),
         F.sum("_count").over(everything).alias("_n"),
     )
-    return customers.join(ranks, "recency", "left").withColumn(
+    return customers.join(F.broadcast(ranks), F.col("recency").eqNullSafe(F.col("_recency")), "left").withColumn(
         "r_score", (6 - quintile_bucket("_r", "_n")).cast("int")
-    ).drop("_r", "_n")
+    ).drop("_r", "_n", "_recency")
 
 
 def with_position_score(customers: DataFrame, value: str, score: str,

@@ -296,11 +296,6 @@ def churn_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Segmentation ------------------------------------------------------------------
-# select_k and segment_customers use three starts per k in the registered
-# queries; the library default is ten.
-
-QUICK_STARTS = 3
-
 
 def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation.standardize(_features(spark, tables_dir))
@@ -316,13 +311,12 @@ def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table, _ = clustering.select_k(_standardized(spark, tables_dir), starts=QUICK_STARTS)
+    table, _ = clustering.select_k(_standardized(spark, tables_dir))
     return table
 
 
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_customers(_features(spark, tables_dir), run_folder(spark, "segments"),
-                                      starts=QUICK_STARTS)
+    return segments.segment_customers(_features(spark, tables_dir), run_folder(spark, "segments"))
 
 
 # Streaming and incremental jobs --------------------------------------------------
@@ -335,7 +329,7 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streaming.read_stream(spark, tables_dir, RAW_LINES, glob="invoice_lines.parquet")
+    return streaming.read_stream(spark, tables_dir, RAW_LINES, table="invoice_lines")
 
 
 def stream_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,14 +352,14 @@ def stream_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_reply_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_reply_parse")
-    replies = streaming.read_stream(spark, tables_dir, MODEL_REPLIES, glob="model_replies.parquet")
+    replies = streaming.read_stream(spark, tables_dir, MODEL_REPLIES, table="model_replies")
     streaming.stream_reply_parse(replies, out, ckpt).awaitTermination()
     return spark.read.parquet(out)
 
 
 def archive_incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "archive_incremental_ingest")
-    uploads = streaming.read_stream(spark, tables_dir, WORKBOOK_ARCHIVES, glob="workbook_archives.parquet")
+    uploads = streaming.read_stream(spark, tables_dir, WORKBOOK_ARCHIVES, table="workbook_archives")
     streaming.archive_incremental_ingest(uploads, out, ckpt).awaitTermination()
     return streaming.ingested_lines(spark, out)
 

@@ -3,7 +3,7 @@
 A load is the set of lines sharing one landing file; loads are taken in order
 of their first arrival time, then file name. Each run cleans the next pending
 loads and writes them to a new folder, then records the loads in the commit
-log. A run that stops before its log entry leaves a folder nobody reads; the
+log with one file, which appears whole or not at all. A run that stops before its log entry leaves a folder nobody reads; the
 next run redoes those loads into a fresh folder. Committed folders are never
 touched again, so the table is append-only.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import cleaning
 from clientele.operators.ranking import global_positions
-from clientele.streaming.jobs import read_if_present
+from clientele.streaming.jobs import log_once, read_if_present
 
 LOADS_PER_COMMIT = 1000
 
@@ -52,9 +52,7 @@ def clean_next_loads(raw: DataFrame, table: str, loads_per_commit: int = LOADS_P
     lines = raw.join(F.broadcast(chosen), "source_file")
     clean = cleaning.clean_lines(lines, carry=["source_file", "received_at"])
     clean.write.parquet(os.path.join(table, "data", folder))
-    chosen.withColumn("commit", F.lit(commit_no)).withColumn("folder", F.lit(folder)).write.parquet(
-        os.path.join(table, "_commits", f"commit={commit_no}")
-    )
+    log_once(chosen.withColumns({"commit": F.lit(commit_no), "folder": F.lit(folder)}), os.path.join(table, "_commits"))
     chosen.unpersist()
     return count
 

@@ -1,11 +1,12 @@
 """Streaming jobs over landing folders of invoice lines, archives and model replies.
 
-Sources are Parquet folders read with a fixed schema (``pathGlobFilter``
-selects the files of one table). Sinks are the file sink (exactly-once
+Sources are Parquet files read with a fixed schema: all in a landing folder, or
+those of one table. Sinks are the file sink (exactly-once
 through its own log) or ``foreachBatch`` writes into a new folder per batch
-attempt. A batch replayed after a stop writes the same rows again under a new
-attempt, and readers take one attempt per batch id, so outputs stay
-exactly-once across restarts without deleting anything.
+attempt. An attempt counts once its files are complete and a log entry, one small
+file put in place by a rename, names it. A batch replayed after a stop writes its
+rows again under a new attempt, and readers take one logged attempt per batch id, so
+outputs stay exactly-once across restarts without deleting anything.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from clientele.operators import cleaning, insights
 from clientele.sources import archives as archive_sources
 
 
-def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema, table: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files that land in ``folder``, or in ``table`` there, which is one file or a folder of part files."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    if table:
+        # As a pattern the name matches a single file, which a stream can't take as a plain path, and a folder.
+        folder = os.path.join(folder, f"[{table[0]}]{table[1:]}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -38,33 +41,46 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def batch_folder(output: str, batch_id: int) -> str:
-    """A new folder for one attempt at one batch."""
-    return os.path.join(output, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+ATTEMPTS = "_attempts"
+
+
+def log_once(entries: DataFrame, log: str) -> None:
+    """Add a few rows to a log as one file in a folder of its own, where it appears whole or not at all."""
+    entries.coalesce(1).write.parquet(os.path.join(log, f"entry={uuid.uuid4().hex}"))
+
+
+def write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
+    """Write one attempt at one batch to a new folder, then log it as complete."""
+    attempt = uuid.uuid4().hex
+    rows.write.parquet(os.path.join(output, f"batch={batch_id}", f"attempt={attempt}"))
+    done = rows.sparkSession.createDataFrame([(batch_id, attempt)], "batch int, attempt string")
+    log_once(done, os.path.join(output, ATTEMPTS))
 
 
 def _per_batch(output: str):
     """A foreachBatch writer that puts each batch attempt in its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(batch_folder(output, batch_id))
+        write_batch(batch, output, batch_id)
     return write
 
 
 def read_batches(spark: SparkSession, output: str) -> DataFrame | None:
-    """Rows written by ``_per_batch``: one attempt per batch id (attempts of a batch are equal)."""
-    rows = read_if_present(spark, output)
-    if rows is None:
+    """Rows written by ``write_batch``: one complete attempt per batch id (attempts of a batch are equal)."""
+    done = read_if_present(spark, os.path.join(output, ATTEMPTS))
+    if done is None:
         return None
-    # One row per batch id.
-    first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(first), ["batch", "attempt"]).drop("attempt")
+    # One row per batch id; Spark broadcasts the list only while it is small.
+    first = done.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(output).join(first, ["batch", "attempt"]).drop("attempt")
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -177,11 +193,9 @@ def archive_incremental_ingest(archives: DataFrame, output: str, checkpoint: str
         lines = rows.where(F.col("reason").isNull()).select(
             "archive_id", "member", "sheet", "row_number", *archive_sources.LINE_FIELDS, "received_at"
         )
-        lines.write.parquet(batch_folder(os.path.join(output, "lines"), batch_id))
-        archive_sources.unreadable_members(fresh).write.parquet(
-            batch_folder(os.path.join(output, "unreadable"), batch_id)
-        )
-        fresh.select("archive_id").write.parquet(batch_folder(done_path, batch_id))
+        write_batch(lines, os.path.join(output, "lines"), batch_id)
+        write_batch(archive_sources.unreadable_members(fresh), os.path.join(output, "unreadable"), batch_id)
+        write_batch(fresh.select("archive_id"), done_path, batch_id)
         fresh.unpersist()
 
     return _start(archives.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -194,7 +208,7 @@ def ingested_lines(spark: SparkSession, output: str) -> DataFrame:
 __all__ = [
     "read_stream", "stream_clean_lines", "stream_cleaning_audit", "latest_audit", "stream_customer_rfm",
     "current_rfm", "stream_reply_parse", "archive_incremental_ingest", "ingested_lines", "read_if_present",
-    "read_batches", "batch_folder",
+    "read_batches", "write_batch", "log_once",
 ]
 
 

@@ -97,3 +97,23 @@ def test_exact_means_round_once(spark):
     row = df.agg(F.sum("m").alias("s"), F.count(F.lit(1)).alias("n")).select(
         kpis.exact_mean_half_up("s", "n", 2, 2).alias("up")).first()
     assert row.up == Decimal("1.01")
+
+
+def test_customers_without_dates_rank_last(spark):
+    from clientele.operators.features import with_recency_score
+
+    rows = spark.createDataFrame([(str(k), r) for k, r in enumerate([1, 2, 3, 4, 9, None])], "customer_id string, recency bigint")
+    scores = {r.customer_id: r.r_score for r in with_recency_score(rows).collect()}
+    assert [scores[str(k)] for k in range(6)] == [5, 5, 4, 3, 2, 1]
+
+
+def test_kpis_hold_accounts_of_any_size(spark):
+    from decimal import Decimal
+
+    from clientele.operators import kpis
+
+    rows = spark.sql("""SELECT '1' AS customer_id, 5L AS recency, 3L AS frequency, CAST(12000000000 AS DECIMAL(38,4)) AS monetary, 'UK' AS country,
+        12 AS rfm_score, 'Champions' AS label, CAST(0.9 AS DECIMAL(5,4)) AS churn_probability, 1 AS churn_predicted""")
+    assert kpis.kpi_overview(rows).first().total_revenue == Decimal("12000000000.00")
+    for kpi in (kpis.kpi_segments, kpis.kpi_retention_targets, kpis.kpi_country_risk, kpis.kpi_score_distribution):
+        kpi(rows).collect()

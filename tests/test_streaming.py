@@ -96,3 +96,30 @@ def test_archive_ingest_decodes_each_archive_once(spark, tables_dir, tmp_path):
     final = spark_rows(run().drop("received_at"))
     batch = spark_rows(queries.workbook_ingest(spark, tables_dir))
     assert sorted(final, key=str) == sorted(batch, key=str)
+
+
+def test_streams_read_a_table_of_several_part_files(spark, tables_dir, tmp_path):
+    folder = tmp_path / "tables" / "invoice_lines.parquet"
+    folder.mkdir(parents=True)
+    _split_landing(tables_dir, str(folder))
+    assert_same_rows(queries.stream_clean_lines(spark, str(tmp_path / "tables")), duck(tables_dir), streaming.CLEAN_LINES_WITH_ARRIVAL_SQL)
+
+
+def test_attempts_that_were_cut_off_do_not_count(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert streaming.read_batches(spark, out) is None
+    # An attempt that stopped half way: some rows, no log entry.
+    spark.range(50).write.parquet(os.path.join(out, "batch=0", "attempt=0"))
+    streaming.write_batch(spark.range(100), out, 0)
+    streaming.write_batch(spark.range(100), out, 0)
+    assert streaming.read_batches(spark, out).count() == 100
+
+
+def test_incremental_clean_restarts_after_a_stop_at_its_commit(spark, tables_dir, tmp_path):
+    table = tmp_path / "incremental"
+    cut_off = table / "_commits" / "entry=0" / "_temporary" / "0"
+    cut_off.mkdir(parents=True)
+    (cut_off / "part-0.parquet").write_bytes(b"PAR1 half a file")
+    (table / "data").mkdir()
+    incremental.incremental_clean(queries._raw(spark, tables_dir), str(table))
+    assert_same_rows(incremental.committed_lines(spark, str(table)), duck(tables_dir), streaming.CLEAN_LINES_WITH_LOAD_SQL)
