@@ -86,32 +86,36 @@ class Models:
         self.counts = counts
         self.words = counts[:, : 1 << WORD_BITS].sum(axis=1, dtype=np.float64)
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, in_target: bool) -> np.ndarray:
-        """Mean loss per word, in nats, under the target and the background model; words must not be empty."""
+    def losses(self, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Mean loss per word, in nats; words must not be empty.
+
+        Under the background model, and under the target model for a document outside the
+        target and for one inside it, whose own counts are taken out.
+        """
         _, at, own_words = np.unique(word, return_inverse=True, return_counts=True)
         _, pair_at, own_pairs = np.unique(pair, return_inverse=True, return_counts=True)
         own_words, own_pairs = own_words[at], own_pairs[pair_at]
-        out = np.empty(2)
-        for k in (0, 1):
-            own = 1 if k or in_target else 0
-            total = self.words[k] - own * len(word)
+        out = np.empty(3)
+        for case, (k, own) in enumerate(((1, 1), (0, 0), (0, 1))):
+            total = max(self.words[k] - own * len(word), 0.0)
             share = max(total, 1.0) / max(self.words[1] - len(word), 1.0)
             m, a = CONTEXT_WEIGHT * share, SLOT_WEIGHT * share
-            n = self.counts[k, word] - own * own_words
+            n = np.maximum(self.counts[k, word] - own * own_words, 0)
             p = (n + a) / (total + a * (1 << WORD_BITS))
-            after = (self.counts[k, pair] - own * own_pairs + m * p[1:]) / (n[:-1] + m)
+            after = (np.maximum(self.counts[k, pair] - own * own_pairs, 0) + m * p[1:]) / (n[:-1] + m)
             # Pairs that share a slot can make a count larger than its context's.
-            out[k] = -(np.log(p[0]) + np.log(np.minimum(after, 1.0)).sum()) / len(word)
+            out[case] = -(np.log(p[0]) + np.log(np.minimum(after, 1.0)).sum()) / len(word)
         return out
 
 
-def score(documents: DataFrame, counts: DataFrame) -> DataFrame:
+def score(documents: DataFrame, counts: DataFrame, target: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and their ``difference``.
 
     Losses are nats per word. A negative difference means that the text is more
     usual in the target. A text without words, also a null one, has losses and a
     difference of 0. ``counts`` comes from ``count``; its fixed size bounds what the
-    driver gathers and broadcasts.
+    driver gathers and broadcasts. Texts are scored where they lie, and only their
+    losses meet the ids in ``target``.
     """
     gathered = counts.toArrow()
     table = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)))
@@ -124,21 +128,26 @@ def score(documents: DataFrame, counts: DataFrame) -> DataFrame:
 
         def work(batch):
             found = []
-            for text, target in zip(raw_texts(batch), batch.column("in_target").to_pylist()):
+            for text in raw_texts(batch):
                 word, pair = slots(text)
-                found.append((len(word), *(models.losses(word, pair, bool(target)) if len(word) else (0.0, 0.0))))
-            n, target, background = map(np.array, zip(*found))
-            return {"doc_id": batch.column("doc_id"), "n_words": n, "target_loss": target, "background_loss": background, "difference": target - background}
+                found.append((len(word), *(models.losses(word, pair) if len(word) else (0.0, 0.0, 0.0))))
+            n, background, outside, inside = map(np.array, zip(*found))
+            return {"doc_id": batch.column("doc_id"), "n_words": n, "background_loss": background, "outside": outside, "inside": inside}
 
         return work
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_batches(documents.select("doc_id", "text", "in_target"), start,
-                       f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, difference double")
+    losses = map_batches(documents.select("doc_id", "text"), start,
+                         f"doc_id {kind}, n_words bigint, background_loss double, outside double, inside double")
+    loss = F.when(F.col("in_target"), F.col("inside")).otherwise(F.col("outside"))
+    return losses.join(target, "doc_id", "left").select(
+        "doc_id", "n_words", loss.alias("target_loss"), "background_loss", (loss - F.col("background_loss")).alias("difference")
+    )
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
     """``score`` of all ``documents`` (``doc_id``, ``text``) for the target set that ``target`` names by ``doc_id``."""
     marked = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    flagged = documents.select("doc_id", "text").join(marked, "doc_id", "left")
-    return score(flagged, count(flagged))
+    # The ids of a target set have no bound, so they are never sent to every worker.
+    flagged = documents.select("doc_id", "text").join(marked.hint("merge"), "doc_id", "left")
+    return score(documents, count(flagged), marked)
