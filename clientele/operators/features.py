@@ -61,7 +61,7 @@ def customer_aggregates(clean: DataFrame, with_modes: bool = True) -> DataFrame:
 
 
 def snapshot_from_customers(customers: DataFrame) -> DataFrame:
-    """The snapshot from per-customer last purchases: the same value without rescanning lines."""
+    """The snapshot from per-customer last purchases; on a stored customer table no line is read again."""
     return customers.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
 
 
@@ -75,7 +75,7 @@ def with_recency(customers: DataFrame, snapshot: DataFrame | None = None) -> Dat
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
     """Per customer: recency in whole days, distinct invoices, total revenue."""
-    base = with_recency(customer_aggregates(clean, with_modes=False))
+    base = with_recency(customer_aggregates(clean, with_modes=False), snapshot_date(clean))
     return base.select("customer_id", "recency", "frequency", "monetary")
 
 
@@ -114,28 +114,32 @@ def purchase_gaps(clean: DataFrame, chunk: str = "hour") -> DataFrame:
         "customer_id", "invoice_date", F.date_trunc(chunk, "invoice_date").alias("_chunk")
     )
     inside = Window.partitionBy("customer_id", "_chunk").orderBy("invoice_date")
-    windowed = lines.select(
-        "customer_id", "_chunk", "invoice_date",
-        elapsed_days(F.lag("invoice_date").over(inside), F.col("invoice_date")).alias("gap"),
-        (F.row_number().over(inside) > 1).alias("_pair"),
-    )
-    within = windowed.where("_pair").select("customer_id", "gap")
+    gaps = lines.withColumn("_gap", elapsed_days(F.lag("invoice_date").over(inside), F.col("invoice_date")))
     # Already partitioned by (customer, chunk): this aggregate needs no new shuffle.
-    chunks = windowed.groupBy("customer_id", "_chunk").agg(
-        F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last")
+    chunks = gaps.groupBy("customer_id", "_chunk").agg(
+        F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"),
+        F.count(F.lit(1)).alias("_lines"), F.sum("_gap").alias("_days"), F.count("_gap").alias("_gaps"),
     )
     across = Window.partitionBy("customer_id").orderBy("_chunk")
-    between = chunks.select(
-        "customer_id",
-        elapsed_days(F.lag("_last").over(across), F.col("_first")).alias("gap"),
-        (F.row_number().over(across) > 1).alias("_pair"),
-    ).where("_pair").drop("_pair")
-    return within.unionByName(between).groupBy("customer_id").agg(F.avg("gap").alias("avg_gap_days"))
+    between = chunks.withColumn("_gap", elapsed_days(F.lag("_last").over(across), F.col("_first")))
+    totals = between.groupBy("customer_id").agg(
+        F.sum("_lines").alias("_lines"),
+        F.sum(F.coalesce("_days", F.lit(0)) + F.coalesce("_gap", F.lit(0))).alias("_days"),
+        (F.sum("_gaps") + F.count("_gap")).alias("_gaps"),
+    )
+    return totals.where(F.col("_lines") > 1).select(
+        "customer_id", F.try_divide(F.col("_days").cast("double"), F.col("_gaps").cast("double")).alias("avg_gap_days")
+    )
 
 
 def attach_behavior(customers: DataFrame, gaps: DataFrame) -> DataFrame:
     """Add the mean purchase gap, falling back to recency for single-line customers."""
-    return customers.join(gaps, "customer_id", "left").withColumn(
+    return with_gap_or_recency(customers.join(gaps, "customer_id", "left"))
+
+
+def with_gap_or_recency(customers: DataFrame) -> DataFrame:
+    """``avg_gap_days`` as avg_days_between_purchases, with recency where there is none."""
+    return customers.withColumn(
         "avg_days_between_purchases",
         F.coalesce(F.col("avg_gap_days"), F.col("recency").cast("double")),
     ).drop("avg_gap_days")
@@ -183,11 +187,10 @@ def with_recency_score(customers: DataFrame) -> DataFrame:
 
 
 def with_position_score(customers: DataFrame, value: str, score: str,
-                        num_partitions: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
+                        num_partitions: int | None = None) -> DataFrame:
     """Add a quintile score of ``value``, ties split by customer id."""
     ranked = global_positions(
-        customers, [value, "customer_id"], position="_r", total="_n", num_partitions=num_partitions,
-        bounds_from=bounds_from,
+        customers, [value, "customer_id"], position="_r", total="_n", num_partitions=num_partitions
     )
     return ranked.withColumn(score, quintile_bucket("_r", "_n")).drop("_r", "_n")
 
@@ -195,13 +198,11 @@ def with_position_score(customers: DataFrame, value: str, score: str,
 def with_rfm_scores(customers: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Add r_score, f_score, m_score and their sum rfm_score.
 
-    The customer table is materialised once; both rankings take their bounds
-    from it.
+    Each score passes over ``customers`` again, so give it a stored table.
     """
-    base = materialize(customers)
-    scored = with_recency_score(base)
-    scored = with_position_score(scored, "frequency", "f_score", num_partitions, bounds_from=base)
-    scored = with_position_score(scored, "monetary", "m_score", num_partitions, bounds_from=base)
+    scored = with_recency_score(customers)
+    scored = with_position_score(scored, "frequency", "f_score", num_partitions)
+    scored = with_position_score(scored, "monetary", "m_score", num_partitions)
     return scored.withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
 
 
@@ -218,22 +219,31 @@ def monetary_score(rfm: DataFrame) -> DataFrame:
 
 
 def rfm_score(rfm: DataFrame) -> DataFrame:
-    return with_rfm_scores(rfm).select("customer_id", "r_score", "f_score", "m_score", "rfm_score")
+    return with_rfm_scores(materialize(rfm)).select("customer_id", "r_score", "f_score", "m_score", "rfm_score")
 
 
 def customer_features(clean: DataFrame, threshold_days: int = CHURN_THRESHOLD_DAYS,
                       num_partitions: int | None = None) -> DataFrame:
-    """The 16-column customer feature table from clean lines, one row per customer."""
-    base = with_recency(customer_aggregates(clean))
+    """The 16-column customer feature table from clean lines, one row per customer.
+
+    The lines are read three times: for the distinct counts, the modes and the
+    gaps. What follows works on the stored customer table.
+    """
+    base = with_recency(materialize(line_features(clean)))
     base = base.withColumn("avg_basket", F.col("monetary").cast("double") / F.col("lines"))
     base = base.withColumn("churn", churn_flag("recency", threshold_days))
-    base = attach_behavior(base, purchase_gaps(clean))
-    return with_rfm_scores(base, num_partitions).select(*FEATURE_COLUMNS)
+    return with_rfm_scores(with_gap_or_recency(base), num_partitions).select(*FEATURE_COLUMNS)
+
+
+def line_features(clean: DataFrame) -> DataFrame:
+    """Per customer: all that comes from the lines themselves, before anything compares customers."""
+    return customer_aggregates(clean).join(purchase_gaps(clean), "customer_id", "left")
 
 
 def behavior(clean: DataFrame) -> DataFrame:
     """Per customer: mean gap with its fallback to recency, and favourite month."""
-    base = with_recency(customer_aggregates(clean, with_modes=False)).join(favorite_month(clean), "customer_id")
+    last = clean.groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase"))
+    base = with_recency(last, snapshot_date(clean)).join(favorite_month(clean), "customer_id")
     return attach_behavior(base, purchase_gaps(clean)).select(
         "customer_id", "avg_days_between_purchases", "favorite_month"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clientele.session import materialize
 
+
 def _offsets(per_bucket: DataFrame, values: list[str], descending: bool = False) -> DataFrame:
     """Exclusive prefix sums and totals over the bucket table (one row per bucket)."""
     order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
@@ -47,8 +48,7 @@ _LOCAL_BITS = 33
 
 
 def global_positions(df: DataFrame, order: list[str], position: str = "position",
-                     total: str | None = None, num_partitions: int | None = None,
-                     bounds_from: DataFrame | None = None) -> DataFrame:
+                     total: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add the exact 1-based position of each row in ascending ``order``.
 
     ``order`` must be a total order (end it with a unique key). ``total``
@@ -56,8 +56,7 @@ def global_positions(df: DataFrame, order: list[str], position: str = "position"
     come from ``monotonically_increasing_id`` over the sorted, checkpointed
     partition (its high bits are the partition index), so no window or
     further shuffle is needed; a table with one row per partition supplies
-    the offsets. ``bounds_from`` is accepted for compatibility and unused:
-    the range partitioner samples the input itself.
+    the offsets.
     """
     ordered = range_sorted(df, order, num_partitions).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_bucket", F.shiftright("_row_id", _LOCAL_BITS)).withColumn(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele.functions.columns import exact_mean_half_even
-from clientele.session import ship_code
+from clientele.session import materialize, ship_code
 
 RFM = ["recency", "frequency", "monetary"]
 Z_RFM = ["z_recency", "z_frequency", "z_monetary"]
@@ -113,77 +113,74 @@ ANCHOR_CHUNK = 512
 
 
 def _distance_sums(anchors: pd.DataFrame, targets: pd.DataFrame, features: list[str]) -> pd.DataFrame:
-    """Sum of Euclidean distances from each anchor to the targets of each cluster."""
+    """Weighted sum of Euclidean distances from each anchor to the targets of each cluster."""
     if anchors.empty or targets.empty:
         return pd.DataFrame({"_id": [], "_target": [], "_sum": []})
     a = anchors[features].to_numpy(dtype="float64")
     t = targets[features].to_numpy(dtype="float64")
-    labels = targets["_cluster"].to_numpy()
-    clusters, inverse = np.unique(labels, return_inverse=True)
+    clusters, inverse = np.unique(targets["_cluster"].to_numpy(), return_inverse=True)
+    weights = np.zeros((len(t), len(clusters)))
+    weights[np.arange(len(t)), inverse] = targets["_n"].to_numpy(dtype="float64")
     out = np.zeros((len(a), len(clusters)))
     for start in range(0, len(a), ANCHOR_CHUNK):
         block = a[start:start + ANCHOR_CHUNK]
         d = np.sqrt(((block[:, None, :] - t[None, :, :]) ** 2).sum(axis=2))
-        for j in range(len(clusters)):
-            out[start:start + ANCHOR_CHUNK, j] = d[:, inverse == j].sum(axis=1)
-    ids = np.repeat(anchors["_id"].to_numpy(), len(clusters))
+        out[start:start + ANCHOR_CHUNK] = d @ weights
     return pd.DataFrame({
-        "_id": ids,
+        "_id": np.repeat(anchors["_id"].to_numpy(), len(clusters)),
         "_target": np.tile(clusters.astype("int64"), len(a)),
         "_sum": out.reshape(-1),
     })
 
 
-def _silhouette_values(points: DataFrame, anchors: DataFrame, features: list[str],
-                       segment: str, id_col: str, blocks: int) -> DataFrame:
-    """Per anchor: its silhouette s against every point (blocked exact kernel).
+def _mean_silhouette(cells: DataFrame, features: list[str]) -> DataFrame:
+    """One row: the mean silhouette of customers given as ``cells``, and their number.
 
-    Anchors and points are hashed into ``blocks`` blocks each; every (anchor
-    block, point block) pair meets in one group, where a NumPy kernel sums the
-    distances from each anchor to each cluster. Only those sums leave the
+    A cell is ``_n`` customers of one ``_cluster`` at one place, ``_apart`` from each other on
+    average. Cells are hashed into blocks; each pair of blocks meets in one group, where a
+    NumPy kernel sums the distances from each cell to each cluster. Only those sums leave the
     group, never the pairs.
     """
-    base = points.select(
-        F.col(id_col).cast("string").alias("_id"), F.col(segment).cast("long").alias("_cluster"),
-        *[F.col(c).cast("double").alias(c) for c in features],
-    )
-    anchor_rows = anchors.select(F.col(id_col).cast("string").alias("_id")).join(base, "_id")
+    blocks = max(1, math.ceil(cells.count() / BLOCK_ROWS))
     block_of = F.pmod(F.xxhash64("_id"), F.lit(blocks))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = anchor_rows.select("*", block_of.alias("_a"), every.alias("_b"))
+    left = cells.select("*", block_of.alias("_a"), every.alias("_b"))
     # Fresh column identities, so that the two sides of the cogroup are distinct.
-    right = base.select(*[F.col(c).alias(c) for c in base.columns], every.alias("_a"), block_of.alias("_b"))
+    right = cells.select(*[F.col(c).alias(c) for c in cells.columns], every.alias("_a"), block_of.alias("_b"))
 
     def kernel(a: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         return _distance_sums(a, t, features)
 
-    ship_code(points.sparkSession)
+    ship_code(cells.sparkSession)
     sums = (
         left.groupBy("_a", "_b").cogroup(right.groupBy("_a", "_b"))
         .applyInPandas(kernel, schema=_SUMS)
         .groupBy("_id", "_target").agg(F.sum("_sum").alias("_sum"))
     )
-    sizes = base.groupBy(F.col("_cluster").alias("_target")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = cells.groupBy(F.col("_cluster").alias("_target")).agg(F.sum("_n").alias("_size"))
     # k rows of cluster sizes.
     per_cluster = sums.join(F.broadcast(sizes), "_target").join(
-        anchor_rows.select("_id", "_cluster"), "_id"
+        cells.select("_id", "_cluster", "_n", "_apart"), "_id"
     )
     own = F.col("_target") == F.col("_cluster")
-    folded = per_cluster.groupBy("_id").agg(
-        F.max(F.when(own, F.col("_n"))).alias("_own_n"),
-        F.max(F.when(own, F.try_divide(F.col("_sum"), F.col("_n") - 1))).alias("_a_dist"),
-        F.min(F.when(~own, F.col("_sum") / F.col("_n"))).alias("_b_dist"),
+    inside = F.col("_sum") + (F.col("_n") - 1) * F.col("_apart")
+    folded = per_cluster.groupBy("_id", "_n").agg(
+        F.max(F.when(own, F.col("_size"))).alias("_own_size"),
+        F.max(F.when(own, F.try_divide(inside, F.col("_size") - 1))).alias("_a_dist"),
+        F.min(F.when(~own, F.col("_sum") / F.col("_size"))).alias("_b_dist"),
     )
     s = (
-        F.when(F.col("_own_n") <= 1, F.lit(0.0))
+        F.when(F.col("_own_size") <= 1, F.lit(0.0))
         .when(F.greatest("_a_dist", "_b_dist") == 0, F.lit(0.0))
         .otherwise((F.col("_b_dist") - F.col("_a_dist")) / F.greatest("_a_dist", "_b_dist"))
     )
-    return folded.select("_id", s.alias("s"))
+    return folded.agg(
+        F.try_divide(F.sum(s * F.col("_n")), F.sum("_n")).alias("silhouette"), F.sum("_n").alias("customers")
+    )
 
 
-def _blocks_for(rows: int) -> int:
-    return max(1, math.ceil(rows / BLOCK_ROWS))
+def _has_clusters(points: DataFrame, segment: str) -> bool:
+    return points.select(segment).where(F.col(segment).isNotNull()).distinct().limit(2).count() == 2
 
 
 def silhouette(points: DataFrame, features: list[str] = Z_RFM, segment: str = "segment",
@@ -193,41 +190,49 @@ def silhouette(points: DataFrame, features: list[str] = Z_RFM, segment: str = "s
     The work is quadratic in the number of customers, spread over
     (n / 2048)^2 kernel groups; use ``approx_silhouette`` for large bases.
     """
-    stats = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(segment).alias("k")).first()
-    if stats["k"] is None or stats["k"] < 2:
+    if not _has_clusters(points, segment):
         return points.sparkSession.createDataFrame([(None,)], "silhouette double")
-    values = _silhouette_values(points, points, features, segment, id_col, _blocks_for(stats["n"]))
-    return values.agg(F.avg("s").alias("silhouette"))
+    cells = points.select(
+        F.col(id_col).cast("string").alias("_id"), F.col(segment).cast("long").alias("_cluster"),
+        *[F.col(c).cast("double").alias(c) for c in features],
+        F.lit(1).cast("long").alias("_n"), F.lit(0.0).alias("_apart"),
+    )
+    return _mean_silhouette(cells, features).select("silhouette")
 
 
-APPROX_ANCHORS = 4000
+CELL_WIDTH = 0.05
+# Mean distance between two random points of a short line, over its root mean square.
+MEAN_OVER_RMS = 0.816
 
 
 def approx_silhouette(points: DataFrame, features: list[str] = Z_RFM, segment: str = "segment",
-                      id_col: str = "customer_id", anchors: int = APPROX_ANCHORS) -> DataFrame:
-    """One row: silhouette averaged over a hash-chosen sample of anchor customers.
-
-    Each anchor is scored exactly against all customers, so the work is linear
-    in the base for a fixed number of anchors. The sample depends only on the
-    ids, so every run gives the same value.
+                      cell_width: float = CELL_WIDTH) -> DataFrame:
+    """One row: the mean silhouette of all customers, with near neighbours of a cluster taken together.
+
+    Customers of one cluster whose features fall into the same cell of a grid stand at their
+    common mean. Cells are ``cell_width`` deviations wide around the mean of the base and grow
+    with the distance from it (inverse hyperbolic sine), so their number depends on the shape
+    of the base and hardly on its size. One grouped count reads the customers; distances are
+    taken between cells.
     """
-    stats = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(segment).alias("k")).first()
-    n, k = stats["n"], stats["k"]
-    spark = points.sparkSession
-    schema = "silhouette double, anchors bigint, method string"
-    if k is None or k < 2:
-        return spark.createDataFrame([(None, 0, "fewer than two clusters")], schema)
-    if n <= anchors:
-        chosen = points
-        method = "exact: every customer is an anchor"
-    else:
-        cut = int(anchors / n * (1 << 31))
-        chosen = points.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 31)) < cut)
-        method = (f"sampled anchors: customers whose id hash falls below {anchors}/{n} of the range, "
-                  "each scored exactly against all customers")
-    values = _silhouette_values(points, chosen, features, segment, id_col, _blocks_for(max(n, 1)))
-    return values.agg(F.avg("s").alias("silhouette"), F.count(F.lit(1)).alias("anchors")).withColumn(
-        "method", F.lit(method)
+    if not _has_clusters(points, segment):
+        return points.sparkSession.createDataFrame(
+            [(None, 0, "fewer than two clusters")], "silhouette double, anchors bigint, method string")
+    base = points.select(F.col(segment).cast("long").alias("_cluster"),
+                         *[F.col(c).cast("double").alias(c) for c in features])
+    place = [F.floor(F.asinh(c) / F.lit(cell_width)).alias(f"_{c}_cell") for c in features]
+    variance = sum((F.coalesce(F.try_divide(F.var_pop(c) * F.count(c), F.count(c) - 1), F.lit(0.0))
+                    for c in features), F.lit(0.0))
+    grid = base.groupBy("_cluster", *place).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in features],
+        (F.sqrt(2 * variance) * F.lit(MEAN_OVER_RMS)).alias("_apart"),
+    )
+    key = F.concat_ws("/", "_cluster", *[f"_{c}_cell" for c in features])
+    cells = materialize(grid.select(key.alias("_id"), "_cluster", *features, "_n", "_apart"))
+    return _mean_silhouette(cells, features).select(
+        "silhouette", F.col("customers").alias("anchors"),
+        F.lit(f"all customers, those of a cluster in one grid cell ({cell_width} deviations wide at the mean) "
+              "taken at their common mean").alias("method"),
     )
 
 

@@ -93,20 +93,21 @@ def customers_load(scored: DataFrame, output_path: str) -> DataFrame:
 def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
     """Decode every sheet of every uploaded workbook into one raw line table.
 
-    Writes the lines at ``output_path`` and, beside it, a report of archives
-    and members that yielded no rows, with the reason. Returns both tables.
+    One pass writes the lines and, in a partition of their own
+    (``readable=false``), the archives and members that yielded no rows, with
+    the reason. Returns both tables.
     """
-    rows = archive_sources.workbook_line_rows(archives)
-    lines = rows.where(F.col("reason").isNull()).select(
+    decoded = archive_sources.workbook_line_rows(archives).withColumn("readable", F.col("reason").isNull())
+    decoded.write.mode("overwrite").partitionBy("readable").parquet(output_path)
+    stored = archives.sparkSession.read.schema(decoded.schema).parquet(output_path)
+    lines = stored.where("readable").select(
         "archive_id", "member", "sheet", "row_number", *archive_sources.LINE_FIELDS
     )
-    table = write_table(lines, output_path)
-    report = archive_sources.unreadable_members(archives)
-    problems = write_table(report, output_path.rstrip("/") + "_unreadable")
-    # The report table holds every problem; the log shows the first hundred.
+    problems = stored.where("NOT readable").select("archive_id", "member", "reason")
+    # The table holds every problem; the log shows the first hundred.
     for row in problems.take(100):
         log.warning("unreadable upload %s %s: %s", row["archive_id"], row["member"], row["reason"])
-    return table, problems
+    return lines, problems
 
 
 def union_batches(landed: DataFrame, workbook: DataFrame) -> DataFrame:

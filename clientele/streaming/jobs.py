@@ -177,8 +177,8 @@ def archive_incremental_ingest(archives: DataFrame, output: str, checkpoint: str
     """Decode newly uploaded archives once each; lines, processed ids and problems per batch.
 
     Each batch skips archive ids already recorded as processed, decodes the
-    rest on the executors, and writes lines, the processed ids and the
-    unreadable archives or members into folders named by the batch id.
+    rest on the executors, and writes the lines, together with a reason for
+    each unreadable archive or member, and then the processed ids.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -188,26 +188,28 @@ def archive_incremental_ingest(archives: DataFrame, output: str, checkpoint: str
         if done is not None:
             done = done.where(F.col("batch") != batch_id).select("archive_id")
             fresh = batch.join(done, "archive_id", "left_anti")
-        fresh = fresh.cache()
-        rows = archive_sources.workbook_line_rows(fresh)
-        lines = rows.where(F.col("reason").isNull()).select(
-            "archive_id", "member", "sheet", "row_number", *archive_sources.LINE_FIELDS, "received_at"
-        )
-        write_batch(lines, os.path.join(output, "lines"), batch_id)
-        write_batch(archive_sources.unreadable_members(fresh), os.path.join(output, "unreadable"), batch_id)
+        write_batch(archive_sources.workbook_line_rows(fresh), os.path.join(output, "decoded"), batch_id)
         write_batch(fresh.select("archive_id"), done_path, batch_id)
-        fresh.unpersist()
 
     return _start(archives.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def ingested_lines(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, os.path.join(output, "lines")).drop("batch")
+    """Raw invoice lines of every archive ingested so far, with its upload time."""
+    decoded = read_batches(spark, os.path.join(output, "decoded"))
+    return decoded.where(F.col("reason").isNull()).drop("batch", "reason")
+
+
+def ingest_problems(spark: SparkSession, output: str) -> DataFrame:
+    """Archives and workbook members that could not be read so far, with the reason."""
+    decoded = read_batches(spark, os.path.join(output, "decoded"))
+    return decoded.where(F.col("reason").isNotNull()).select("archive_id", "member", "reason")
 
 
 __all__ = [
     "read_stream", "stream_clean_lines", "stream_cleaning_audit", "latest_audit", "stream_customer_rfm",
-    "current_rfm", "stream_reply_parse", "archive_incremental_ingest", "ingested_lines", "read_if_present",
+    "current_rfm", "stream_reply_parse", "archive_incremental_ingest", "ingested_lines",
+    "ingest_problems", "read_if_present",
     "read_batches", "write_batch", "log_once",
 ]
 

@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
+from clientele.plans import jobs
 from clientele.sources import archives
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -111,3 +112,34 @@ def test_workbook_scan_and_lines(spark):
     headers = archives.header_map(archives.workbook_scan(arch)).where("archive_id = 1").collect()
     assert {(h.header, h.canonical) for h in headers} >= {(" Country ", "country"), ("CustomerID", "customer_id")}
     assert not any(h.collision for h in headers)
+
+
+def test_ingest_keeps_good_rows_beside_values_that_do_not_fit(spark, tmp_path):
+    # Made-up rows: a quantity beyond the integer range and a date that no calendar has.
+    book = make_workbook({"Year": [
+        ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"],
+        [1, "A", "x", 99999999999, 44217.5, 1.0, 7, "France"],
+        [2, "B", "y", 3, 1e15, 1.0, 7, "France"],
+    ]})
+    rows = [(1, "in/a.zip", dt.datetime(2021, 1, 1), make_zip({"a.xlsx": book, "b.xlsx": b"no workbook"})),
+            (2, "in/b.zip", dt.datetime(2021, 1, 2), b"no archive")]
+    uploads = spark.createDataFrame(
+        rows, "archive_id long, path string, received_at timestamp_ntz, content binary")
+    lines, problems = jobs.workbook_ingest(uploads, str(tmp_path / "lines"))
+    got = {r.invoice: (r.quantity, r.invoice_date) for r in lines.collect()}
+    assert got == {"1": (None, dt.datetime(2021, 1, 21, 12, 0)), "2": (3, None)}
+    assert {(r.archive_id, r.member) for r in problems.collect()} == {(1, "b.xlsx"), (2, None)}
+
+
+def test_lines_and_reasons_come_from_one_decoding(spark):
+    plan = archives.workbook_line_rows(_archives(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 2  # one to open archives, one to read workbooks
+
+
+def test_union_batches_keeps_every_row(spark, small_dir):
+    from clientele.sources.tables import read_invoice_lines
+    landed, book = read_invoice_lines(spark, small_dir), archives.workbook_lines(_archives(spark))
+    both = jobs.union_batches(landed, book)
+    assert both.count() == landed.count() + 6
+    from_books = both.where("archive_id IS NOT NULL")
+    assert {(r.archive_id, r.source_file) for r in from_books.collect()} == {(1, None), (3, None)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clientele import schemas
 from clientele.functions import columns as kpis
 from clientele.operators import cleaning, evaluation, features
+from clientele.sources.tables import read_invoice_lines
 
 T = dt.datetime
 
@@ -117,3 +118,8 @@ def test_kpis_hold_accounts_of_any_size(spark):
     assert kpis.kpi_overview(rows).first().total_revenue == Decimal("12000000000.00")
     for kpi in (kpis.kpi_segments, kpis.kpi_retention_targets, kpis.kpi_country_risk, kpis.kpi_score_distribution):
         kpi(rows).collect()
+
+
+def test_customer_features_read_the_lines_three_times(spark, small_dir):
+    lines = features.line_features(cleaning.clean_lines(read_invoice_lines(spark, small_dir)))
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3

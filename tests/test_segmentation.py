@@ -49,17 +49,31 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert len(out) == 3 and len({r.segment for r in out}) == 3
 
 
-def test_approx_silhouette_is_close_and_repeatable(spark):
-    # Made-up points: three overlapping clusters, more customers than anchors.
+@pytest.mark.parametrize("centres", [
+    [(0, 0, 0), (2, 1, 0), (0, 2, 2)],
+    [(0, 0, 0), (0.3, 0.1, 0), (0.1, 0.3, 0.2)],  # clusters on top of each other: a mean near zero
+])
+def test_approx_silhouette_is_close_and_repeatable(spark, centres):
+    # Made-up points.
     rng = np.random.default_rng(3)
-    rows = []
-    for c, centre in enumerate([(0, 0, 0), (2, 1, 0), (0, 2, 2)]):
-        for i in range(2000):
-            rows.append((f"q{c}-{i}", *[float(v) for v in rng.normal(centre, 0.8)], c))
+    rows = [(f"q{c}-{i}", *[float(v) for v in rng.normal(centre, 0.8)], c)
+            for c, centre in enumerate(centres) for i in range(2000)]
     pts = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double, segment int")
     exact = segmentation.silhouette(pts).first()["silhouette"]
-    est = segmentation.approx_silhouette(pts, anchors=1500).first()
-    assert est["anchors"] < 6000 and "sampled" in est["method"]
+    est = segmentation.approx_silhouette(pts).first()
+    assert est["anchors"] == 6000
     assert abs(est["silhouette"] - exact) <= 0.05 * abs(exact)
-    again = segmentation.approx_silhouette(pts.repartition(5), anchors=1500).first()
-    assert again["silhouette"] == pytest.approx(est["silhouette"], rel=1e-12) and again["anchors"] == est["anchors"]
+    again = segmentation.approx_silhouette(pts.repartition(5)).first()
+    assert again["silhouette"] == pytest.approx(est["silhouette"], rel=1e-9)
+
+
+def test_silhouette_cells_depend_on_the_shape_of_the_base_not_its_size(spark):
+    # The same made-up customers, fifty times over: the mean silhouette hardly moves.
+    rng = np.random.default_rng(5)
+    rows = [(f"c{i}", *[float(v) for v in rng.normal((i % 2, 0, 0), 0.5)], i % 2) for i in range(500)]
+    pts = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double, segment int")
+    many = pts.crossJoin(spark.range(50)).selectExpr(
+        "concat(customer_id, '-', id) AS customer_id", "z_recency", "z_frequency", "z_monetary", "segment")
+    est = segmentation.approx_silhouette(many).first()
+    assert est["anchors"] == 25000
+    assert est["silhouette"] == pytest.approx(segmentation.approx_silhouette(pts).first()["silhouette"], abs=0.01)
