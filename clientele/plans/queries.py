@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import (churn_model, cleaning, clustering, evaluation, features, insights, kpis,
-                                  narrative, sampling, segmentation)
+                                  narrative, retention, sampling, segmentation)
 from clientele.plans import churn, jobs, segments
-from clientele.session import run_folder
+from clientele.session import materialize, run_folder
 from clientele.schemas import MODEL_REPLIES, RAW_LINES, WORKBOOK_ARCHIVES
 from clientele.sources import archives
 from clientele.streaming import incremental
@@ -187,14 +187,6 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Churn model -----------------------------------------------------------------
-# The registered queries run the churn model with a small budget (fewer trees
-# and trials) so that they finish in minutes on one machine; the library
-# defaults keep the full budget of the reference workload.
-
-QUICK_PARAMS = churn_model.BoostingParams(n_estimators=30)
-QUICK_SPACE = churn_model.SearchSpace(n_estimators=(10, 40))
-QUICK_BUDGET = churn.ChurnBudget(trials=3, folds=5, space=QUICK_SPACE, untuned=QUICK_PARAMS)
-
 
 def _train_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, _ = churn.training_rows(_features(spark, tables_dir))
@@ -233,23 +225,23 @@ def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn_model.cross_validate(_train_matrix(spark, tables_dir), QUICK_PARAMS, folds=5)
+    return churn_model.cross_validate(_train_matrix(spark, tables_dir))
 
 
 def tune_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn_model.tune_search(_train_matrix(spark, tables_dir), n_trials=QUICK_BUDGET.trials,
-                                   folds=QUICK_BUDGET.folds, space=QUICK_SPACE)
+    """The full search: 30 trials of 100 to 500 trees over five folds; it takes hours rather than minutes."""
+    return churn_model.tune_search(_train_matrix(spark, tables_dir))
 
 
 def _fitted(spark: SparkSession, tables_dir: str):
     train = _train_matrix(spark, tables_dir)
-    return churn_model.train_churn(sampling.smote_oversample(train), QUICK_PARAMS)
+    return churn_model.train_churn(sampling.smote_oversample(train))
 
 
 def _fitted_with_threshold(spark: SparkSession, tables_dir: str):
-    """The quick model and its threshold: the best-F1 score on the test customers."""
+    """The model and its threshold: the best-F1 score on the test customers."""
     train, test = churn.training_rows(_features(spark, tables_dir))
-    model = churn_model.train_churn(sampling.smote_oversample(train), QUICK_PARAMS)
+    model = churn_model.train_churn(sampling.smote_oversample(train))
     pairs = churn_model.churn_scores(model, test).select(
         F.col("churn").alias("label"), F.col("churn_probability").alias("score")
     )
@@ -260,8 +252,8 @@ def _fitted_with_threshold(spark: SparkSession, tables_dir: str):
 def train_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on the balanced training rows; one row describing the fitted ensemble."""
     train = _train_matrix(spark, tables_dir)
-    balanced = sampling.smote_oversample(train)
-    model = churn_model.train_churn(balanced, QUICK_PARAMS)
+    balanced = materialize(sampling.smote_oversample(train))
+    model = churn_model.train_churn(balanced)
     trees = model.stages[-1]
     pairs = churn_model.churn_scores(model, train).select(
         F.col("churn").alias("label"), F.col("churn_probability").alias("score")
@@ -292,7 +284,8 @@ def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn.churn_training(_features(spark, tables_dir), run_folder(spark, "churn_training"), QUICK_BUDGET)
+    """The whole churn job with the search of ``tune_search``."""
+    return churn.churn_training(_features(spark, tables_dir), run_folder(spark, "churn_training"))
 
 
 # Segmentation ------------------------------------------------------------------
@@ -378,3 +371,19 @@ def insights_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreadable_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives and workbook members that yield no lines, with the reason."""
     return archives.unreadable_members(read_workbook_archives(spark, tables_dir))
+
+
+# Reports for the shop ---------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.cohort_retention(_clean(spark, tables_dir))
+
+
+def reply_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.reply_audit(read_model_replies(spark, tables_dir))
+
+
+def transactions_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key violations that loading the transactions table reports beside it."""
+    _, report = jobs.transactions_load(_clean(spark, tables_dir), run_folder(spark, "transactions"))
+    return report
