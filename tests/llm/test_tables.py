@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +99,33 @@ def test_language_model_prefers_its_target(documents_of, spark):
     assert max(out[k].difference for k in range(0, 60, 4)) < min(out[k].difference for k in range(60) if k % 4)
 
 
+def test_language_model_counts_every_word_and_pair_by_itself(documents_of, spark):
+    """150,000 distinct words, against counts in dictionaries."""
+    draw = random.Random(4)
+    texts = [" ".join([f"n{k * 100 + j}" for j in range(100)] + draw.choices(["red", "green", "blue"], k=20)) for k in range(1500)]
+    out = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(documents_of(texts), spark.createDataFrame([(k,) for k in range(0, 1500, 3)], "doc_id int")).collect()}
+    split = [t.split() for t in texts]
+    n = [Counter(), Counter()]
+    for k, found in enumerate(split):
+        for model in n if k % 3 == 0 else n[1:]:
+            model.update(found)
+            model.update(zip(found, found[1:]))
+    vocabulary, total = 150_003, [500 * 120, 1500 * 120]
+
+    def loss(k, model):
+        found, own = split[k], Counter()
+        if model == 1 or k % 3 == 0:
+            own = Counter(split[k]) + Counter(zip(found, found[1:]))
+        words_left = total[model] - (120 if own else 0)
+        share = words_left / (total[1] - 120)
+        p = [(n[model][w] - own[w] + 0.5 * share) / (words_left + 0.5 * share * vocabulary) for w in found]
+        after = [(n[model][v, w] - own[v, w] + 8 * share * q) / (n[model][v] - own[v] + 8 * share) for v, w, q in zip(found, found[1:], p[1:])]
+        return -np.log([p[0], *after]).mean()
+
+    for k in range(0, 1500, 50):
+        assert (out[k].target_loss, out[k].background_loss) == pytest.approx((loss(k, 0), loss(k, 1)), rel=1e-9)
+
+
 def test_quality_and_severity_on_documents_they_have_not_seen(documents_of, spark):
     draw = random.Random(2)
     plain = [f"{draw.choice('abcdefgh')}{draw.choice('klmnop')}{k % 7}" for k in range(90)]
