@@ -19,8 +19,8 @@ from clientele.llm.tables import stored
 
 #: Distinct sites from which on a line is boilerplate.
 SITES = 10
-#: Shorter lines are never boilerplate: a word or two by themselves recur in any prose.
-LINE_CHARS = 20
+#: From this length on a line counts as more than a word even without blanks, as some scripts have none.
+LONG_WORD = 20
 #: A sketch has 2 ** SKETCH_BITS registers; its relative error is about 1.04 / sqrt of that.
 SKETCH_BITS = 10
 #: Relative distance from the threshold (over three errors) within which sites are counted exactly.
@@ -31,14 +31,15 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _occurrences(documents: DataFrame, line_chars: int) -> DataFrame:
-    """Document, position, hash and site of every line that is long enough."""
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """Document, position, hash and site of every line but single words, which recur in any prose."""
     lines = documents.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("source", F.lit("")).alias("site"),
         F.posexplode(_lines(F.col("text"))).alias("position", "line"),
     )
     line = F.trim("line")
-    return lines.where(F.length(line) >= line_chars).select("doc_id", "text_key", "position", "site", F.xxhash64(line).alias("hash"))
+    several = (F.length(line) >= LONG_WORD) | line.rlike(r"[\p{L}\p{N}].*\s.*[\p{L}\p{N}]")
+    return lines.where(several).select("doc_id", "text_key", "position", "site", F.xxhash64(line).alias("hash"))
 
 
 def spread_lines(occurrences: DataFrame, sites: int = SITES) -> DataFrame:
@@ -58,17 +59,18 @@ def spread_lines(occurrences: DataFrame, sites: int = SITES) -> DataFrame:
     return sketched.where(F.col("about") > (1 + NEAR) * sites).unionByName(near.join(exact, "hash")).select("hash", "first")
 
 
-def without_boilerplate(documents: DataFrame, sites: int = SITES, line_chars: int = LINE_CHARS, keep: list[str] | None = None) -> DataFrame:
+def without_boilerplate(documents: DataFrame, sites: int = SITES, keep: list[str] | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``text`` without boilerplate lines, ``n_lines`` before and ``n_removed``.
 
     ``documents`` has ``doc_id``, ``text`` and ``source`` (the site; null is a site of
-    its own). Lines are compared without surrounding blanks. The first occurrence
-    of a boilerplate line, by ``doc_id`` and position, stays, so no text is lost from
-    the corpus: of an article copied to many sites one copy stays whole. A document
-    may become empty but is never dropped. A null text stays null and has no lines.
+    its own). Lines are compared without surrounding blanks; a single word
+    of less than ``LONG_WORD`` characters is never boilerplate. The first occurrence of
+    a boilerplate line, by ``doc_id`` and position, stays, so no text is lost from the
+    corpus: of an article copied to many sites one copy stays whole. A document may
+    become empty but is never dropped. A null text stays null and has no lines.
     Columns of ``documents`` that ``keep`` names are returned as well.
     """
-    occurrences = stored(_occurrences(documents, line_chars), "lines")
+    occurrences = stored(_occurrences(documents), "lines")
     removed = (
         occurrences.join(spread_lines(occurrences, sites), "hash")
         .where(~F.struct("doc_id", "position").eqNullSafe(F.col("first")))

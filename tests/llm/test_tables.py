@@ -72,6 +72,11 @@ def test_lines_on_many_sites_stay_once(documents_of):
     assert untouched.where("n_removed > 0").isEmpty()
 
 
+def test_short_lines_on_many_sites_are_removed_but_single_words_stay(documents_of):
+    out = line_dedup.without_boilerplate(documents_of([f"Log in\nYes.\n* * *\nText {k}\n" for k in range(12)])).orderBy("doc_id").collect()
+    assert [r.text for r in out] == [f"{'' if k else 'Log in' + chr(10)}Yes.\n* * *\nText {k}\n" for k in range(12)]
+
+
 def test_site_counts_near_the_threshold_are_exact(documents_of):
     texts = [f"Line number {line} is carried by some sites." for line in range(40, 60) for _ in range(line)]
     sites = [f"s{k}" for line in range(40, 60) for k in range(line)]
