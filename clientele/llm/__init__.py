@@ -13,6 +13,9 @@ or conversations:
 * ``ngram_join``      - near-duplicate join on word n-grams.
 * ``fingerprints``    - stop-word anchored document fingerprints.
 * ``contamination``   - benchmark passages inside documents.
+* ``source_audit``    - how far the vocabularies of sources lie apart.
+* ``vector_search``   - nearest neighbours of embedding vectors.
+* ``filter_audit``    - what filters remove, in every order.
 
 ``batches`` and ``words`` are the helpers they share. Rows that carry a null text
 are treated as rows with an empty text throughout, and columns of the input

@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm import bpe, contamination, line_dedup, lm_scoring, ngram_join, personal_data, quality, toxicity
+from clientele.llm import (bpe, contamination, filter_audit, line_dedup, lm_scoring, ngram_join, personal_data, quality, source_audit,
+                           toxicity, vector_search)
 from clientele.sources.tables import table_path
 
 #: Scores from which on a document is kept as good.
 GOOD = 0.7
+#: Neighbours returned for each query vector.
+NEIGHBOURS = 20
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +74,18 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     return contamination.contamination_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of the other sources of its language."""
+    return source_audit.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other vectors of every twentieth one."""
+    return vector_search.nearest_by_inner_product(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, NEIGHBOURS)
+
+
+def text_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.text_filter_audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
