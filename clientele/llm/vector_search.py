@@ -33,8 +33,8 @@ PROJECTIONS, CERTAINTY = 16, 0.9
 SAMPLE_ROWS = 8192
 #: Vectors in a cell or slice, on average; levels of the tree; levels of it that a block of queries spans.
 CELL_ROWS, MOST_LEVELS, BLOCK_LEVELS = 4096, 14, 4
-#: Points verified at once.
-_STEP = 128
+#: Points verified at first; each further step takes twice as many.
+_STEP = 256
 _SEED = 7
 
 
@@ -117,16 +117,18 @@ def verified(query: np.ndarray, near: np.ndarray, order: np.ndarray, x: np.ndarr
     ``bound`` is a score that enough points are known to reach; ``distance`` turns a score into a squared distance.
     """
     best, scores = np.empty(0, np.int64), np.empty(0)
-    for start in range(0, len(order), _STEP):
-        if near[order[start]] > ratio * distance(bound):
-            break
-        part = order[start : start + _STEP]
-        best, scores = np.append(best, part), np.append(scores, np.einsum("ij,j->i", x[part], query))
+    start, step = 0, _STEP
+    while start < len(order) and near[order[start]] <= ratio * distance(bound):
+        part = order[start : start + step]
+        found = np.einsum("ij,j->i", x[part], query)
+        good = found >= bound
+        best, scores = np.append(best, part[good]), np.append(scores, found[good])
         kept = np.lexsort((first[best], -scores))[:most]
         best, scores = best[kept], scores[kept]
         if len(best) == most:
-            bound = max(bound, scores[-1])
-    return best[scores >= bound], scores[scores >= bound]
+            bound = scores[-1]
+        start, step = start + step, 2 * step
+    return best, scores
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
