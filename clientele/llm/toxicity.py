@@ -66,7 +66,8 @@ def fit(texts: list[np.ndarray], grade: np.ndarray) -> SeverityModel:
 
     Accelerated gradient steps on the likelihood of the cumulative-link model, each followed by
     shrinking the weights (which sets most to zero) and putting the thresholds in
-    order. With one grade only, or no texts, no word has a weight.
+    order. With one grade only, or no texts, there is nothing to tell apart: the model
+    gives every text grade 0.
     """
     top = int(grade.max(initial=1))
     count = np.array([(grade > k).sum() for k in range(top)], float)
@@ -76,7 +77,7 @@ def fit(texts: list[np.ndarray], grade: np.ndarray) -> SeverityModel:
     bad = (grade > 0).astype(float)
     held, held_bad = np.bincount(at, minlength=len(word)), np.bincount(at, bad[row], minlength=len(word)) if len(row) else np.zeros(0)
     if len(set((grade > 0).tolist())) < 2:
-        return SeverityModel(word[:0], np.zeros(0), threshold)
+        return SeverityModel(word[:0], np.zeros(0), np.full(top, np.inf))
     # How far a word's share of toxic texts is from the share of all, in standard deviations.
     share = bad.mean()
     lift = (held_bad - held * share) / np.sqrt(held * share * (1 - share))

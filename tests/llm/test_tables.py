@@ -193,3 +193,10 @@ def test_pipeline_filters_and_encodes(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     out = corpus_pipeline.run(spark, small_dir)
     assert 0 < out.count() < docs.count() and out.where("n_tokens <> octet_length(ids) / 4").isEmpty()
+
+
+@pytest.mark.parametrize("labels", [[], [(999, 1)], [(0, 1), (1, 1)], [(0, None)]])
+def test_labels_that_tell_nothing_apart_mark_no_text_as_toxic(documents_of, spark, labels):
+    docs = documents_of(["one text", "another", "", None])
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id bigint, label int"))
+    assert [(r.severity, r.toxic) for r in toxicity.score(docs, model).collect()] == [(pytest.approx(0), False)] * 4
