@@ -15,7 +15,8 @@ models before it is scored, so it isn't favoured for having been counted.
 Documents are dealt into blocks. A block sends each of its distinct n-grams once, to the
 range of hashes that it falls in; there the blocks' counts are added up, and each block
 gets the sums back in the order in which it asked. So an n-gram that every document
-holds costs one count for each block, and no machine holds the whole model.
+holds costs one count for each block, and no machine holds the whole model. Blocks are
+small, as the memory of a task is many times its text; a longer text is a block by itself.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from clientele.session import ship_code
 
 #: Pseudo-counts, for a model over all documents, of a word's context and of each word.
 CONTEXT_WEIGHT, WORD_WEIGHT = 8.0, 0.5
-#: Text in a block of documents.
-BLOCK_BYTES = 16 << 20
+#: Text in a block of documents, and text whose n-grams a range of hashes holds on average.
+BLOCK_BYTES, RANGE_BYTES = 4 << 20, 16 << 20
 _WORD = np.uint64(1)
 
 
@@ -148,11 +149,12 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
     spark = documents.sparkSession
     ship_code(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks, ranges = (max(tasks, -(-size // most)) for most in (BLOCK_BYTES, RANGE_BYTES))
     kind = documents.schema["doc_id"].dataType
     marked = target.select(F.col("doc_id").cast(kind)).where("doc_id IS NOT NULL").distinct()
     dealt = documents.select("doc_id", "text", _block(F.col("doc_id"), F.col("text"), blocks).alias("block"))
-    counts = _counts(dealt, marked.withColumn("block", _block(F.col("doc_id"), F.col("doc_id"), blocks)), blocks)
+    counts = _counts(dealt, marked.withColumn("block", _block(F.col("doc_id"), F.col("doc_id"), blocks)), ranges)
     totals = counts.agg(*[F.sum(x).alias(x) for x in ("words", "target_words", "vocabulary")])
     answers = counts.select("range", "block", "n_all", "n_target").crossJoin(F.broadcast(totals))
 
