@@ -208,11 +208,7 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.minority_neighbours(_train_matrix(spark, tables_dir), exact=True)
-
-
-def approx_minority_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.minority_neighbours(_train_matrix(spark, tables_dir), exact=False)
+    return sampling.minority_neighbours(_train_matrix(spark, tables_dir))
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
