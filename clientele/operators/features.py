@@ -8,9 +8,10 @@ steps on the much smaller customer table.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import elapsed_days, quintile_bucket
@@ -229,12 +230,44 @@ def customer_features(clean: DataFrame, threshold_days: int = CHURN_THRESHOLD_DA
     The lines are read three times: for the distinct counts, the modes and the
     gaps. What follows works on the stored customer table.
     """
-    base = with_recency(materialize(line_features(clean)))
+    return _compared_customers(with_recency(materialize(line_features(clean))), threshold_days, num_partitions)
+
+
+def _compared_customers(base: DataFrame, threshold_days: int = CHURN_THRESHOLD_DAYS, num_partitions: int | None = None) -> DataFrame:
+    """The feature table from ``line_features`` with recency: what compares a customer with the others."""
     base = base.withColumn("avg_basket", F.col("monetary").cast("double") / F.col("lines"))
     base = base.withColumn("churn", churn_flag("recency", threshold_days))
     return with_rfm_scores(with_gap_or_recency(base), num_partitions).select(*FEATURE_COLUMNS)
 
 
+def features_as_of(clean: DataFrame, cutoffs: list[dt.datetime]) -> list[DataFrame]:
+    """The customer feature table as it stood at each cutoff, from the same passes over the lines.
+
+    A state holds the customers with a line before its cutoff, and only those lines
+    count; recency runs up to the cutoff. Lines without a date are in no state.
+    """
+    states = F.array_compact(F.array(*[
+        F.when(F.col("invoice_date") < _moment(at), F.lit(k)) for k, at in enumerate(cutoffs)
+    ]))
+    # A customer at one cutoff is a key of its own, so the aggregates over lines serve all states at once.
+    dealt = clean.withColumn("_state", F.explode(states)).withColumn("customer_id", F.struct("_state", "customer_id"))
+    base = materialize(line_features(dealt.drop("_state")))
+    out = []
+    for k, at in enumerate(cutoffs):
+        state = base.where(F.col("customer_id._state") == k).withColumn("customer_id", F.col("customer_id.customer_id"))
+        out.append(_compared_customers(state.withColumn("recency", elapsed_days(F.col("last_purchase"), _moment(at)))))
+    return out
+
+
+def _moment(at: dt.datetime) -> Column:
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def bought_between(clean: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The customers with a line from ``start`` on and before ``end``."""
+    return clean.where((F.col("invoice_date") >= _moment(start)) & (F.col("invoice_date") < _moment(end))).select("customer_id").distinct()
+
+
 def line_features(clean: DataFrame) -> DataFrame:
     """Per customer: all that comes from the lines themselves, before anything compares customers."""
     return customer_aggregates(clean).join(purchase_gaps(clean), "customer_id", "left")

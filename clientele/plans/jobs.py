@@ -1,8 +1,9 @@
 """Jobs that write the stage tables of the customer analytics workload.
 
-Each job takes its input DataFrame and an output path, writes a Parquet table
-there (replacing the previous one at that path), and returns the table read
-back, which also cuts the lineage for whatever runs next.
+Each job takes its input DataFrame and an output path, publishes the next version of the
+table there, and returns it as stored, which also cuts the lineage for whatever runs
+next. ``sources.versions.read_table`` reads the current version; a job that fails leaves
+the one before it current.
 """
 
 from __future__ import annotations
@@ -15,29 +16,21 @@ from pyspark.sql import functions as F
 from clientele.operators import cleaning, features
 from clientele.schemas import RAW_LINES
 from clientele.sources import archives as archive_sources
+from clientele.sources.versions import publish
 
 log = logging.getLogger(__name__)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing earlier contents, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def clean_transactions(raw: DataFrame, output_path: str) -> DataFrame:
     """Raw lines to the clean line table; logs rows in, kept, removed and share removed."""
     cleaning.log_audit(cleaning.cleaning_audit(raw).first())
-    return write_table(cleaning.clean_lines(raw), output_path)
+    return publish(cleaning.clean_lines(raw), output_path)
 
 
 def customer_features(clean: DataFrame, output_path: str,
                       threshold_days: int = features.CHURN_THRESHOLD_DAYS) -> DataFrame:
     """Clean lines to the 16-column customer table; logs the churn rate."""
-    table = write_table(features.customer_features(clean, threshold_days), output_path)
+    table = publish(features.customer_features(clean, threshold_days), output_path)
     rate = features.churn_rate(table).first()
     log.info("churn rate: %s of %s customers", rate["churn_rate"], rate["customers"])
     return table
@@ -55,8 +48,8 @@ def transactions_load(clean: DataFrame, output_path: str) -> tuple[DataFrame, Da
         "customer_id", "country",
         F.round("revenue", 2).try_cast("decimal(10,2)").alias("revenue"),
     )
-    table = write_table(served, output_path)
-    violations = write_table(cleaning.key_violations(clean), output_path.rstrip("/") + "_key_violations")
+    table = publish(served, output_path)
+    violations = publish(cleaning.key_violations(clean), output_path.rstrip("/") + "_key_violations")
     return table, violations
 
 
@@ -67,13 +60,13 @@ def serve_customers(scored: DataFrame) -> DataFrame:
         "customer_id",
         F.col("recency").cast("int").alias("recency"),
         F.col("frequency").cast("int").alias("frequency"),
-        F.round("monetary", 2).cast("decimal(12,2)").alias("monetary"),
+        F.round("monetary", 2).try_cast("decimal(12,2)").alias("monetary"),
         *[F.col(c).cast("smallint").alias(c) for c in small[:5]],
         "label",
         F.col("churn").cast("smallint").alias("churn"),
         F.col("churn_probability").cast("decimal(5,4)").alias("churn_probability"),
         F.col("churn_predicted").cast("smallint").alias("churn_predicted"),
-        F.round("avg_days_between_purchases", 2).cast("decimal(8,2)").alias("avg_days_between_purchases"),
+        F.round("avg_days_between_purchases", 2).try_cast("decimal(8,2)").alias("avg_days_between_purchases"),
         "country", "last_purchase", "first_purchase",
     )
 
@@ -83,11 +76,9 @@ def customers_load(scored: DataFrame, output_path: str) -> DataFrame:
 
     The two partition columns replace the indexes of a row store: KPI queries
     that filter on a segment or on predicted churners read only those folders.
-    The table is read back with its own schema and column order.
+    A spend beyond the column's ten billion is null.
     """
-    served = serve_customers(scored)
-    served.write.mode("overwrite").partitionBy("label", "churn_predicted").parquet(output_path)
-    return served.sparkSession.read.schema(served.schema).parquet(output_path).select(*served.columns)
+    return publish(serve_customers(scored), output_path, ["label", "churn_predicted"])
 
 
 def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +89,7 @@ def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, D
     the reason. Returns both tables.
     """
     decoded = archive_sources.workbook_line_rows(archives).withColumn("readable", F.col("reason").isNull())
-    decoded.write.mode("overwrite").partitionBy("readable").parquet(output_path)
-    stored = archives.sparkSession.read.schema(decoded.schema).parquet(output_path)
+    stored = publish(decoded, output_path, ["readable"])
     lines = stored.where("readable").select(
         "archive_id", "member", "sheet", "row_number", *archive_sources.LINE_FIELDS
     )

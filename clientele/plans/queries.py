@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import (churn_model, cleaning, clustering, evaluation, features, insights, kpis,
                                   narrative, retention, sampling, segmentation)
-from clientele.plans import churn, jobs, segments
+from clientele.plans import backtest, churn, jobs, segments
 from clientele.session import materialize, run_folder
 from clientele.schemas import MODEL_REPLIES, RAW_LINES, WORKBOOK_ARCHIVES
 from clientele.sources import archives
@@ -284,6 +284,11 @@ def churn_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.churn_training(_features(spark, tables_dir), run_folder(spark, "churn_training"))
 
 
+def churn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn learnt 180 days before the last sale, predicted 90 days before it, beside what happened."""
+    return backtest.churn_backtest(_clean(spark, tables_dir))
+
+
 # Segmentation ------------------------------------------------------------------
 
 def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,6 +344,14 @@ def stream_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.current_rfm(spark, out)
 
 
+def compact_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streamed RFM state, compacted and read from the compacted table alone."""
+    out, ckpt = _stream_folders(spark, "compact_customer_rfm")
+    streaming.stream_customer_rfm(_lines_stream(spark, tables_dir), out, ckpt).awaitTermination()
+    streaming.compact_customer_rfm(spark, out)
+    return streaming.current_rfm(spark, out)
+
+
 def stream_reply_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_reply_parse")
     replies = streaming.read_stream(spark, tables_dir, MODEL_REPLIES, table="model_replies")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import cleaning
 from clientele.operators.ranking import global_positions
-from clientele.streaming.jobs import log_once, read_if_present
+from clientele.sources.versions import log_once, read_if_present
 
 LOADS_PER_COMMIT = 1000
 

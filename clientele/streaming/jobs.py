@@ -16,11 +16,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from clientele.operators import cleaning, insights
 from clientele.sources import archives as archive_sources
+from clientele.sources.versions import log_once, publish, read_if_present, read_table, versions
 
 
 def read_stream(spark: SparkSession, folder: str, schema, table: str | None = None,
@@ -44,11 +44,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 ATTEMPTS = "_attempts"
 
 
-def log_once(entries: DataFrame, log: str) -> None:
-    """Add a few rows to a log as one file in a folder of its own, where it appears whole or not at all."""
-    entries.coalesce(1).write.parquet(os.path.join(log, f"entry={uuid.uuid4().hex}"))
-
-
 def write_batch(rows: DataFrame, output: str, batch_id: int) -> None:
     """Write one attempt at one batch to a new folder, then log it as complete."""
     attempt = uuid.uuid4().hex
@@ -74,16 +69,6 @@ def read_batches(spark: SparkSession, output: str) -> DataFrame | None:
     return spark.read.parquet(output).join(first, ["batch", "attempt"]).drop("attempt")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 # Clean lines ---------------------------------------------------------------------
 
 def stream_clean_lines(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -141,16 +126,60 @@ def stream_customer_rfm(lines: DataFrame, output: str, checkpoint: str, availabl
                   checkpoint, available_now)
 
 
+#: Where a compaction keeps the state, inside the folder of the updates; readers of those skip it.
+COMPACTED = "_compacted"
+
+
+def _last_compacted(spark: SparkSession, output: str) -> int:
+    """The last batch that the newest compaction holds, -1 without one."""
+    last = versions(spark, os.path.join(output, COMPACTED)).agg(F.max(F.col("name").cast("int"))).first()[0]
+    return -1 if last is None else last
+
+
+def _last_batch(spark: SparkSession, output: str) -> int:
+    """The last batch written, -1 without one."""
+    done = read_if_present(spark, os.path.join(output, ATTEMPTS))
+    return -1 if done is None else done.agg(F.max("batch")).first()[0]
+
+
+def rfm_state(spark: SparkSession, output: str) -> DataFrame:
+    """The newest state per (customer, invoice), from the last compaction and the updates since.
+
+    An update holds an invoice's whole state, so lines that land late replace what was
+    counted before and are never added to it.
+    """
+    compacted = _last_compacted(spark, output)
+    held = read_table(spark, os.path.join(output, COMPACTED)) if compacted >= 0 else None
+    if held is not None and _last_batch(spark, output) <= compacted:
+        return held
+    # A filter on folders: updates that the compaction replaced are not read.
+    updates = read_batches(spark, output).where(F.col("batch") > compacted).select("customer_id", "invoice", "last_purchase", "spend", "batch")
+    state = updates if held is None else updates.unionByName(held)
+    newest = F.max_by(F.struct("last_purchase", "spend", "batch"), "batch").alias("s")
+    return state.groupBy("customer_id", "invoice").agg(newest).select("customer_id", "invoice", "s.*")
+
+
+def compact_customer_rfm(spark: SparkSession, output: str) -> bool:
+    """Replace all updates written so far by one table of the newest states; False if there are none since the last time.
+
+    The compacted table becomes current by one log entry that also names its last batch.
+    Stopped at any moment before, the run has changed nothing. It may run between any
+    two batches.
+    """
+    last = _last_batch(spark, output)
+    if last <= _last_compacted(spark, output):
+        return False
+    publish(rfm_state(spark, output).where(F.col("batch") <= last), os.path.join(output, COMPACTED), name=str(last))
+    return True
+
+
 def current_rfm(spark: SparkSession, output: str) -> DataFrame:
     """Per customer: last purchase, recency against the latest sale + 1 day, invoices, spend."""
-    updates = read_batches(spark, output)
-    latest = updates.groupBy("customer_id", "invoice").agg(
-        F.max_by(F.struct("last_purchase", "spend"), "batch").alias("s")
-    )
+    latest = rfm_state(spark, output)
     per_customer = latest.groupBy("customer_id").agg(
-        F.max("s.last_purchase").alias("last_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
         F.count("invoice").alias("frequency"),
-        F.sum("s.spend").cast("decimal(38,4)").alias("monetary"),
+        F.sum("spend").cast("decimal(38,4)").alias("monetary"),
     )
     snapshot = per_customer.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot")).scalar()
     return per_customer.select(
@@ -208,7 +237,7 @@ def ingest_problems(spark: SparkSession, output: str) -> DataFrame:
 
 __all__ = [
     "read_stream", "stream_clean_lines", "stream_cleaning_audit", "latest_audit", "stream_customer_rfm",
-    "current_rfm", "stream_reply_parse", "archive_incremental_ingest", "ingested_lines",
+    "current_rfm", "compact_customer_rfm", "stream_reply_parse", "archive_incremental_ingest", "ingested_lines",
     "ingest_problems", "read_if_present",
     "read_batches", "write_batch", "log_once",
 ]
