@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
+import uuid
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, insights, retention
-from clientele.plans import queries
+from clientele.plans import queries, reports
 from oracle_helpers import assert_same_rows, duck
 
 
@@ -18,3 +24,39 @@ from oracle_helpers import assert_same_rows, duck
 def test_reports_match_duckdb(spark, request, folder, query, sql):
     where = request.getfixturevalue(folder)
     assert_same_rows(query(spark, where), duck(where), sql)
+
+
+def _scored(spark):
+    """Customers of six countries with made-up scores and labels."""
+    rows = [(f"c{k}", f"Land {k % 6}", k, k % 5, 10.0 * k, k % 2, (k % 10) / 10, "Champions" if k % 2 else "Em risco") for k in range(60)]
+    return spark.createDataFrame(rows, "customer_id string, country string, recency bigint, frequency bigint, monetary double, "
+                                       "churn int, churn_probability double, label string").withColumn("monetary", F.col("monetary").cast("decimal(38,4)"))
+
+
+def test_a_report_killed_between_calls_asks_once_for_each_prompt(spark, tmp_path):
+    calls, switch = str(tmp_path / "calls"), str(tmp_path / "killed")
+    os.mkdir(calls)
+
+    def complete(system, user, max_tokens):
+        if len(os.listdir(calls)) == 3 and not os.path.exists(switch):
+            open(switch, "w").close()
+            os._exit(1)
+        report = json.loads(user)["report"]
+        with open(os.path.join(calls, uuid.uuid4().hex), "w") as file:
+            file.write(report)
+        if report == "country=Land 3":
+            raise TimeoutError("made up for the test")
+        return json.dumps({"executive_summary": report, "churn_alert": "é"})
+
+    out = str(tmp_path / "report")
+    with pytest.raises(Exception):
+        reports.insight_report(_scored(spark), complete, out)
+    for run in (1, 2):
+        found = {r.report_key: r for r in reports.insight_report(_scored(spark), complete, out).collect()}
+        asked = Counter(open(os.path.join(calls, name)).read() for name in os.listdir(calls))
+        failed = asked.pop("country=Land 3")
+        assert set(asked.values()) == {1} and len(asked) == 6 and failed in (run, run + 1)
+        assert not found.pop("country=Land 3").parsed
+        assert all(r.parsed and r.executive_summary == key and r.churn_alert == "é" for key, r in found.items())
+    files = [name for _, _, names in os.walk(os.path.join(out, "documents")) for name in names if name.endswith(".json")]
+    assert len(files) == 7
