@@ -83,6 +83,18 @@ def attach_labels(customers: DataFrame, labels: DataFrame, segment: str = "segme
     return customers.join(F.broadcast(labels.select(segment, "label")), segment, "left")
 
 
+def segment_migration(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers and their present spend behind every change of label between two states of the base.
+
+    Both tables have ``customer_id`` and ``label``, ``now`` also ``monetary``. Each
+    customer of ``now`` counts once; ``label_before`` is null for new ones.
+    """
+    earlier = before.select("customer_id", F.col("label").alias("label_before"))
+    return now.join(earlier, "customer_id", "left").groupBy("label_before", F.col("label").alias("label_now")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").cast("decimal(38,4)").alias("revenue")
+    )
+
+
 def centroids(points: DataFrame, features: list[str] = Z_RFM, segment: str = "segment") -> DataFrame:
     """Mean feature vector per cluster."""
     return points.groupBy(segment).agg(*[F.avg(c).alias(f"_c_{c}") for c in features])

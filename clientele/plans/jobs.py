@@ -90,9 +90,7 @@ def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, D
     """
     decoded = archive_sources.workbook_line_rows(archives).withColumn("readable", F.col("reason").isNull())
     stored = publish(decoded, output_path, ["readable"])
-    lines = stored.where("readable").select(
-        "archive_id", "member", "sheet", "row_number", *archive_sources.LINE_FIELDS
-    )
+    lines = readable_lines(stored).drop("received_at")
     problems = stored.where("NOT readable").select("archive_id", "member", "reason")
     # The table holds every problem; the log shows the first hundred.
     for row in problems.take(100):
@@ -100,6 +98,11 @@ def workbook_ingest(archives: DataFrame, output_path: str) -> tuple[DataFrame, D
     return lines, problems
 
 
+def readable_lines(decoded: DataFrame) -> DataFrame:
+    """The lines in the table that ``workbook_ingest`` publishes."""
+    return decoded.where("readable").select("archive_id", "member", "sheet", "row_number", "received_at", *archive_sources.LINE_FIELDS)
+
+
 def union_batches(landed: DataFrame, workbook: DataFrame) -> DataFrame:
     """Landed lines and workbook lines as one raw table, aligned by column name.
 

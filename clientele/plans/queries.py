@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import (churn_model, cleaning, clustering, evaluation, features, insights, kpis,
                                   narrative, retention, sampling, segmentation)
-from clientele.plans import backtest, churn, jobs, segments
+from clientele.plans import backtest, churn, jobs, segments, workflow
 from clientele.session import materialize, run_folder
 from clientele.schemas import MODEL_REPLIES, RAW_LINES, WORKBOOK_ARCHIVES
 from clientele.sources import archives
@@ -289,6 +289,12 @@ def churn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.churn_backtest(_clean(spark, tables_dir))
 
 
+def customer_base_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines and uploaded workbooks to the customers serving table, with fitted segments and churn scores."""
+    budget = churn.ChurnBudget(tune=False)
+    return workflow.run_workflow(spark, tables_dir, run_folder(spark, "customer_base"), churn_budget=budget, uploads=True).customers
+
+
 # Segmentation ------------------------------------------------------------------
 
 def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,3 +77,11 @@ def test_silhouette_cells_depend_on_the_shape_of_the_base_not_its_size(spark):
     est = segmentation.approx_silhouette(many).first()
     assert est["anchors"] == 25000
     assert est["silhouette"] == pytest.approx(segmentation.approx_silhouette(pts).first()["silhouette"], abs=0.01)
+
+
+def test_migration_counts_every_customer_once(spark):
+    before = spark.createDataFrame([("a", "Leais"), ("b", "Leais"), ("c", "Perdidos")], "customer_id string, label string")
+    now = spark.createDataFrame([("a", "Leais", 1.5), ("b", "Champions", 2.0), ("c", "Champions", 4.0), ("d", "Champions", 8.0), ("e", "Champions", 16.0)],
+                                "customer_id string, label string, monetary double")
+    found = {(r.label_before, r.label_now): (r.customers, float(r.revenue)) for r in segmentation.segment_migration(before, now).collect()}
+    assert found == {("Leais", "Leais"): (1, 1.5), ("Leais", "Champions"): (1, 2.0), ("Perdidos", "Champions"): (1, 4.0), (None, "Champions"): (2, 24.0)}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from clientele.operators.churn_model import BoostingParams, SearchSpace
-from clientele.plans import churn
+from clientele.plans import churn, jobs, segments
 from clientele.plans.workflow import run_workflow
 from clientele.session import run_folder
 
@@ -16,3 +18,46 @@ def test_raw_lines_reach_kpis(spark, small_dir):
     assert customers == result.kpis["kpi_overview"].first()["total_customers"]
     assert sum(r.customers for r in result.kpis["kpi_score_distribution"].collect()) == customers
     assert result.customers.where("label is null or churn_probability is null").count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, monkeypatch):
+    """Stopped at the start of every stage in turn, uploads included."""
+    budget = churn.ChurnBudget(tune=False, untuned=BoostingParams(n_estimators=2, max_depth=2))
+    folder, ran = run_folder(spark, "stopped"), []
+    stages = [(jobs, "workbook_ingest"), (jobs, "clean_transactions"), (jobs, "customer_features"),
+              (segments, "segment_customers"), (churn, "churn_training"), (jobs, "customers_load")]
+
+    def watched(name, job):
+        def run(*args, **settings):
+            if name not in ran:
+                ran.append(name)
+                raise KeyboardInterrupt
+            ran.append(name)
+            return job(*args, **settings)
+        return run
+
+    for module, name in stages:
+        monkeypatch.setattr(module, name, watched(name, getattr(module, name)))
+    settings = {"churn_budget": budget, "k": 3, "uploads": True, "run": "first"}
+    for _, name in stages:
+        with pytest.raises(KeyboardInterrupt):
+            run_workflow(spark, small_dir, folder, **settings)
+        assert ran[-1] == name
+    customers = run_workflow(spark, small_dir, folder, **settings).customers
+    assert ran == [name for _, name in stages for _ in (0, 1)]
+    assert customers.count() == customers.select("customer_id").distinct().count() > 0
+    run_workflow(spark, small_dir, folder, **settings)
+    assert len(ran) == 12
+    # A run by another name starts anew.
+    run_workflow(spark, small_dir, folder, **(settings | {"run": "second"}))
+    assert len(ran) == 18
+
+
+def test_a_spend_beyond_the_column_is_served_as_null(spark):
+    rows = [("big", 12_000_000_000.0), ("small", 12.345)]
+    scored = spark.createDataFrame(rows, "customer_id string, monetary double").selectExpr(
+        "customer_id", "CAST(monetary AS DECIMAL(38,4)) AS monetary", "1 AS recency", "1 AS frequency", "1 AS r_score", "1 AS f_score",
+        "1 AS m_score", "3 AS rfm_score", "0 AS segment", "'Leais' AS label", "0 AS churn", "0.25D AS churn_probability", "0 AS churn_predicted",
+        "1.5D AS avg_days_between_purchases", "'Italy' AS country", "TIMESTAMP_NTZ'2021-01-01' AS last_purchase", "TIMESTAMP_NTZ'2021-01-01' AS first_purchase")
+    served = jobs.customers_load(scored, run_folder(spark, "big"))
+    assert {r.customer_id: r.monetary and float(r.monetary) for r in served.collect()} == {"big": None, "small": 12.35}
