@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 #: Days without a purchase after which a customer counts as lost.
 OUTCOME_DAYS = 90
+#: Few shallow trees: the outcome is noisy, and features that end at the cutoff only hint at it.
+PARAMS = BoostingParams(n_estimators=100, max_depth=3, learning_rate=0.1, scale_pos_weight=1.0)
 
 
 def usual_cutoffs(clean: DataFrame, days: int = OUTCOME_DAYS) -> tuple[dt.datetime, dt.datetime] | None:
@@ -30,7 +32,7 @@ def usual_cutoffs(clean: DataFrame, days: int = OUTCOME_DAYS) -> tuple[dt.dateti
 
 
 def churn_backtest(clean: DataFrame, cutoffs: tuple[dt.datetime, dt.datetime] | None = None, days: int = OUTCOME_DAYS,
-                   params: BoostingParams = BoostingParams(scale_pos_weight=1.0)) -> DataFrame:
+                   params: BoostingParams = PARAMS) -> DataFrame:
     """Per customer at the test cutoff: recency, frequency, monetary, ``churn_probability`` and ``churned``.
 
     ``churned`` is 1 if the customer has no line in the ``days`` from the cutoff on. The
