@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from clientele.session import ship_code
 
@@ -23,7 +24,7 @@ def pieces(batch: pa.RecordBatch, most: int = BATCH_BYTES) -> Iterator[pa.Record
         yield batch
 
 
-def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str | StructType) -> DataFrame:
     """``df`` through a function from a batch to the columns of ``schema``.
 
     ``start`` is called once in each task, so it can load a model there, and
@@ -34,7 +35,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
     from pyspark.sql.types import _parse_datatype_string
 
     ship_code(df.sparkSession)
-    target = to_arrow_schema(_parse_datatype_string(schema))
+    target = to_arrow_schema(_parse_datatype_string(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
@@ -49,6 +50,19 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
     return df.mapInArrow(run, schema)
 
 
+def keep_rows(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list[bool]]]) -> DataFrame:
+    """The rows of ``df`` that a function of batches marks; ``start`` is as in ``map_batches``. Nothing is shuffled."""
+    ship_code(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            for piece in pieces(batch):
+                yield piece.filter(pa.array(work(piece), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; null is empty."""
     return [x or "" for x in batch.column(column).to_pylist()]

@@ -13,15 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from clientele.llm.batches import map_batches, raw_texts
 from clientele.llm.words import words
 
 WINDOW = 13
-#: Bytes of benchmark text that are searched for in one pass over the documents.
-PASS_BYTES = 16 << 20
+#: Bytes of benchmark text that are searched for at once; their index takes some 60 times as much memory.
+PASS_BYTES = 4 << 20
 
 
 class PatternSearch:
@@ -104,60 +106,52 @@ def _passes(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str, bytes]]
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``spans`` (first word, end) and ``items`` found in it.
+                  pass_bytes: int = PASS_BYTES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Per document: ``row`` (its columns ``keep``), ``n_words``, ``spans`` (first word, end) and ``items`` found in it.
 
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than ``window``
     words is one window; one without words is never found. Items without an id
     count as one item named by the empty string. Every document is returned, also
     one without words. Benchmark text travels to the workers in groups of at most
-    ``pass_bytes``; where there is more, each group takes a pass over the documents
-    and the passes are joined by ``doc_id`` (which must then be unique).
+    ``pass_bytes``. Where there is more, documents go through one search after
+    another, each adding to what the last found, so ids may repeat and nothing is joined.
     """
     spark = documents.sparkSession
-    found = []
-    for items in _passes(benchmark, pass_bytes):
-        shared = spark.sparkContext.broadcast(items)
+    groups = [spark.sparkContext.broadcast(items) for items in _passes(benchmark, pass_bytes)]
+    whole = list(dict.fromkeys([*keep, "text"]))
+    found = documents.select(F.struct(*whole).alias("row"), F.lit(None).cast(_SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items"))
+    for k, shared in enumerate(groups, 1):
+        names = list(keep) if k == len(groups) else whole
 
-        def start(shared=shared):
+        def start(shared=shared, names=names):
             known = Benchmark(shared.value, window)
 
             def work(batch):
-                out = {"doc_id": batch.column("doc_id"), "n_words": [], "spans": [], "items": []}
-                for text in raw_texts(batch):
+                rows = pa.RecordBatch.from_struct_array(batch.column("row"))
+                out = {"row": rows.select(names).to_struct_array(), "n_words": [], "spans": [], "items": []}
+                before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
+                for text, (old_spans, old_items) in zip(raw_texts(rows), before):
                     own = words(text)
                     spans, ids = known.find(own)
+                    if old_spans:
+                        spans = merged(spans + [(x["first"], x["end"]) for x in old_spans])
                     out["n_words"].append(len(own))
                     out["spans"].append([{"first": a, "end": b} for a, b in spans])
-                    out["items"].append(sorted(ids))
+                    out["items"].append(sorted(ids.union(old_items or ())))
                 return out
 
             return work
 
-        kind = documents.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_id {kind}, n_words bigint, spans array<struct<first: bigint, end: bigint>>, items array<string>"
-        found.append(map_batches(documents.select("doc_id", "text"), start, schema))
-    if len(found) == 1:
-        return found[0]
-    union = found[0]
-    for more in found[1:]:
-        union = union.union(more)
-    grouped = union.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    return grouped.withColumn("spans", F.expr(_MERGED_SQL))
+        row = StructField("row", documents.select(*names).schema)
+        rest = [StructField("n_words", LongType()), StructField("spans", _SPANS), StructField("items", ArrayType(StringType()))]
+        found = map_batches(found.select("row", "spans", "items"), start, StructType([row, *rest]))
+    return found
 
 
-#: Sorted spans with overlapping and touching ones joined, as ``merged`` does for one pass.
-_MERGED_SQL = """
-aggregate(spans, cast(array() AS array<struct<first: bigint, end: bigint>>), (done, x) ->
-  CASE WHEN size(done) > 0 AND x.first <= element_at(done, -1).end
-    THEN concat(slice(done, 1, size(done) - 1), array(named_struct(
-      'first', element_at(done, -1).first, 'end', greatest(x.end, element_at(done, -1).end))))
-    ELSE concat(done, array(x)) END)
-"""
+_SPANS = ArrayType(StructType([StructField("first", LongType()), StructField("end", LongType())]))
+_HIT = "aggregate(spans, 0L, (n, x) -> n + x.end - x.first)"
+#: At least one word in twenty lies in a passage.
+_CONTAMINATED = f"{_HIT} > 0 AND 20 * {_HIT} >= n_words"
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -165,13 +159,16 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     A document is contaminated when at least one word in twenty lies in a passage.
     """
-    found = find_passages(documents, benchmark)
-    hit = F.expr("aggregate(spans, 0L, (n, x) -> n + x.end - x.first)")
-    return found.select(
-        "doc_id",
+    return find_passages(documents, benchmark).select(
+        "row.doc_id",
         "n_words",
-        hit.alias("n_hit"),
+        F.expr(_HIT).alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((hit > 0) & (20 * hit >= F.col("n_words"))).alias("contaminated"),
+        F.expr(_CONTAMINATED).alias("contaminated"),
     )
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that aren't contaminated, with all their columns."""
+    return find_passages(documents, benchmark, keep=tuple(documents.columns)).where(f"NOT ({_CONTAMINATED})").select("row.*")

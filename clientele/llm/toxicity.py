@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.batches import map_batches, raw_texts
+from clientele.llm.batches import keep_rows, map_batches, raw_texts
 from clientele.llm.words import word_hashes
 
 #: Labelled documents that a model is fitted on, and words in its vocabulary, at most.
@@ -175,3 +175,14 @@ def score(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return map_batches(documents.select("doc_id", "text"), start, f"doc_id {kind}, severity double, toxic boolean")
+
+
+def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
+    """The documents whose text ``score`` doesn't mark as toxic, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        known = shared.value
+        return lambda batch: [bool(known.above(text_features(t))[0] < 0.5) for t in raw_texts(batch)]
+
+    return keep_rows(documents, start)

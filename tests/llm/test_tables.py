@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clientele.llm import bpe, chat_format, contamination, fingerprints, line_dedup, lm_scoring, ngram_join, personal_data, quality, toxicity
 from clientele.llm.words import words
@@ -88,8 +89,8 @@ def test_benchmark_passes_agree(documents_of, spark):
     passage = " ".join(f"p{k}" for k in range(20))
     docs = documents_of([f"a {passage} b", "p3 " + passage[:30], None, "", "short item", "x " * 400 + passage])
     bench = spark.createDataFrame([(1, passage), (2, "Short ITEM"), (3, None), (4, ""), (None, "p1 p2 p3")], "item_id bigint, text string")
-    one = contamination.find_passages(docs, bench).orderBy("doc_id").collect()
-    assert one == contamination.find_passages(docs, bench, pass_bytes=1).orderBy("doc_id").collect()
+    one = contamination.find_passages(docs, bench).orderBy("row").collect()
+    assert one == contamination.find_passages(docs, bench, pass_bytes=1).orderBy("row").collect()
     report = {r.doc_id: r for r in contamination.contamination_report(docs, bench).collect()}
     assert [report[k].n_hit for k in range(6)] == [20, report[1].n_hit, 0, 0, 2, 20]
     assert [report[k].contaminated for k in (0, 2, 3, 4, 5)] == [True, False, False, True, False]
@@ -200,3 +201,19 @@ def test_labels_that_tell_nothing_apart_mark_no_text_as_toxic(documents_of, spar
     docs = documents_of(["one text", "another", "", None])
     model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id bigint, label int"))
     assert [(r.severity, r.toxic) for r in toxicity.score(docs, model).collect()] == [(pytest.approx(0), False)] * 4
+
+
+def test_filters_keep_whole_rows_whatever_their_ids_and_columns(documents_of, spark, monkeypatch):
+    """Ids repeat or are null, and columns have names that the searches use themselves."""
+    passage = " ".join(f"p{k}" for k in range(20))
+    texts = [passage, "clean text", None, "", f"before {passage} after", "grumble grumble", "clean text"]
+    docs = documents_of(texts).withColumns({"doc_id": F.expr("CASE WHEN doc_id > 4 THEN NULL ELSE doc_id div 2 END"), "spans": F.lit("x"), "items": F.lit(1), "row": F.col("n_chars")})
+    bench = spark.createDataFrame([("a", passage), ("b", "q " * 13), (None, None)], "item_id string, text string")
+    for pass_bytes in (contamination.PASS_BYTES, 1):
+        monkeypatch.setattr(contamination.find_passages, "__defaults__", (contamination.WINDOW, pass_bytes, ("doc_id",)))
+        kept = contamination.without_contaminated(docs, bench)
+        assert kept.columns == docs.columns
+        assert Counter(kept.collect()) == Counter(docs.where("text IS NULL OR text NOT LIKE '%p1%'").collect())
+    word = np.unique(toxicity.text_features(b"grumble"))
+    model = toxicity.SeverityModel(word, np.full(len(word), 2.0), np.array([1.0]))
+    assert Counter(toxicity.without_toxic(docs, model).collect()) == Counter(docs.where("text IS NULL OR text NOT LIKE 'grumble%'").collect())
