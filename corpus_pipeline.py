@@ -19,8 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without toxic language, by a model of the ``labels`` table."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = toxicity.train(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")))
-    rejected = toxicity.score(docs, model).where("toxic").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't hold benchmark passages."""
-    report = contamination.contamination_report(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    rejected = report.where("contaminated").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return contamination.without_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
