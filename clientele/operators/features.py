@@ -247,7 +247,7 @@ def features_as_of(clean: DataFrame, cutoffs: list[dt.datetime]) -> list[DataFra
     count; recency runs up to the cutoff. Lines without a date are in no state.
     """
     states = F.array_compact(F.array(*[
-        F.when(F.col("invoice_date") < _moment(at), F.lit(k)) for k, at in enumerate(cutoffs)
+        F.when(F.col("invoice_date") < moment(at), F.lit(k)) for k, at in enumerate(cutoffs)
     ]))
     # A customer at one cutoff is a key of its own, so the aggregates over lines serve all states at once.
     dealt = clean.withColumn("_state", F.explode(states)).withColumn("customer_id", F.struct("_state", "customer_id"))
@@ -255,17 +255,18 @@ def features_as_of(clean: DataFrame, cutoffs: list[dt.datetime]) -> list[DataFra
     out = []
     for k, at in enumerate(cutoffs):
         state = base.where(F.col("customer_id._state") == k).withColumn("customer_id", F.col("customer_id.customer_id"))
-        out.append(_compared_customers(state.withColumn("recency", elapsed_days(F.col("last_purchase"), _moment(at)))))
+        out.append(_compared_customers(state.withColumn("recency", elapsed_days(F.col("last_purchase"), moment(at)))))
     return out
 
 
-def _moment(at: dt.datetime) -> Column:
+def moment(at: dt.datetime) -> Column:
+    """A time without zone as a value."""
     return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def bought_between(clean: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The customers with a line from ``start`` on and before ``end``."""
-    return clean.where((F.col("invoice_date") >= _moment(start)) & (F.col("invoice_date") < _moment(end))).select("customer_id").distinct()
+    return clean.where((F.col("invoice_date") >= moment(start)) & (F.col("invoice_date") < moment(end))).select("customer_id").distinct()
 
 
 def line_features(clean: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import (churn_model, cleaning, clustering, evaluation, features, insights, kpis,
-                                  narrative, retention, sampling, segmentation)
-from clientele.plans import backtest, churn, jobs, segments, workflow
+from clientele.operators import (baskets, churn_model, cleaning, clustering, evaluation, features, insights, kpis,
+                                  narrative, retention, returns, sampling, segmentation)
+from clientele.plans import backtest, base_versions, churn, forecast, jobs, segments, workflow
 from clientele.session import materialize, run_folder
 from clientele.schemas import MODEL_REPLIES, RAW_LINES, WORKBOOK_ARCHIVES
 from clientele.sources import archives
-from clientele.streaming import incremental
+from clientele.streaming import incremental, merging
 from clientele.streaming import jobs as streaming
 from clientele.sources.tables import read_invoice_lines, read_model_replies, read_workbook_archives
 
@@ -378,6 +378,11 @@ def incremental_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.committed_lines(spark, table)
 
 
+def transactions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per invoice and product, merged from all loads."""
+    return merging.merge_transactions(_raw(spark, tables_dir), run_folder(spark, "transactions_merge"))
+
+
 def insights_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed replies written as JSON lines and read back."""
     return narrative.write_insights_json(_parsed(spark, tables_dir), run_folder(spark, "insights_json"))
@@ -394,6 +399,30 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.cohort_retention(_clean(spark, tables_dir))
 
 
+def churn_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.churn_trend(_clean(spark, tables_dir))
+
+
+def product_companions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_companions(_clean(spark, tables_dir))
+
+
+def returns_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.returns_reconciliation(_raw(spark, tables_dir))
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend forecast for the 90 days after the last sale, and the same forecast tested on the 90 days before."""
+    return forecast.customer_value_forecast(_clean(spark, tables_dir))
+
+
+def customer_base_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table published for every month of landed lines, each version read back and summed up."""
+    table = run_folder(spark, "customer_versions")
+    base_versions.publish_monthly(_raw(spark, tables_dir), table)
+    return base_versions.version_summary(spark, table)
+
+
 def reply_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.reply_audit(read_model_replies(spark, tables_dir))
 
