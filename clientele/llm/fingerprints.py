@@ -31,8 +31,6 @@ ANCHORS = (
 _ANCHOR_HASHES = np.unique(word_hashes(ANCHORS.encode()))
 #: Content words in a chain.
 CHAIN = 3
-#: Similarity under which two documents count as unrelated, so that it needs no exact value.
-UNRELATED = 0.02
 
 
 def signatures(text: bytes, chain: int = CHAIN) -> np.ndarray:
@@ -61,7 +59,7 @@ def to_text(signed: np.ndarray) -> str:
     return signed.astype(">u4").tobytes().hex()
 
 
-def likeness(one: np.ndarray, two: np.ndarray, least: float = UNRELATED) -> float:
+def likeness(one: np.ndarray, two: np.ndarray, least: float = 0.0) -> float:
     """Jaccard similarity of two signature sets; 0 where it is under ``least``.
 
     The shorter set is looked up in the longer one a part at a time.
@@ -98,10 +96,10 @@ def with_fingerprints(rows: DataFrame, columns: dict[str, str], keep: list[str],
     return map_batches(rows.select(*wanted), start, ", ".join([*[f"{k} {known[k]}" for k in keep], *[f"{name} string" for name in columns]]))
 
 
-def with_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]], keep: list[str], least: float = UNRELATED) -> DataFrame:
+def with_likeness(rows: DataFrame, pairs: dict[str, tuple[str, str]], keep: list[str], least: float = 0.0) -> DataFrame:
     """The columns ``keep`` and, for each entry of ``pairs``, the likeness of the two fingerprint columns it names.
 
-    ``keep`` are columns of ``rows``. The likeness is null where a fingerprint is.
+    ``keep`` are columns of ``rows``. The likeness is null where a fingerprint is, and 0 where it is under ``least``.
     """
     known = {f.name: f.dataType.simpleString() for f in rows.schema}
 

@@ -40,7 +40,10 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s<>\"']*[^\s<>\"'.,;:!?()\[\]]")
-_ACCOUNT = re.compile(r"(?:[ _-]?(?:number|no\.?|nr\.?|id|key))?[ \t]{0,8}[:=#]?[ \t]{0,8}[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})", re.I)
+# What may stand between an identifier word and its number or key, of six characters at least, and the key's first part.
+_ACCOUNT = re.compile(
+    r"(?:[ _-]?(?:number|no\.?|nr\.?|id|key))?[ \t]{0,8}[:=#]?[ \t]{0,8}[\"']?(?=[A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5})([A-Za-z0-9]+)", re.I)
+_KEY = re.compile(r"(?:[A-Za-z]*[0-9][A-Za-z0-9]*[ -]?)*")
 
 
 def luhn(digits: str) -> bool:
@@ -85,9 +88,11 @@ def _account(text: str, at: int, done: int) -> tuple[int, int, bool] | None:
     found = _ACCOUNT.match(text, at)
     if not found:
         return None
-    # Words may follow the number after a blank: keep the leading parts that hold digits.
-    own = re.match(r"(?:[A-Za-z]*[0-9][A-Za-z0-9]*[ -]?)*", found[1])[0].rstrip(" -")
-    return found.start(1), found.start(1) + len(own), len(own) >= 6 and sum(c.isdigit() for c in own) >= 4
+    # Words may follow the number after a blank: keep the leading parts that hold digits, however long.
+    own = _KEY.match(text, found.start(1))[0].rstrip(" -")
+    # A word without digits is passed over, so that a long one is read once.
+    end = max(found.start(1) + len(own), found.end(1))
+    return found.start(1), end, len(own) >= 6 and sum(c.isdigit() for c in own) >= 4
 
 
 _PARSERS = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "url": _url, "account": _account}

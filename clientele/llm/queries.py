@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm import (bpe, contamination, filter_audit, line_dedup, lm_scoring, ngram_join, personal_data, quality, source_audit,
-                           toxicity, vector_search)
+from clientele.llm import (bpe, contamination, filter_audit, line_dedup, lm_scoring, message_grades, ngram_join, personal_data, quality,
+                           source_audit, toxicity, vector_search)
 from clientele.sources.tables import table_path
 
 #: Scores from which on a document is kept as good.
@@ -46,6 +46,11 @@ def _toxicity_model(spark: SparkSession, documents: DataFrame, tables_dir: str)
     return toxicity.train(documents, _table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("label")))
 
 
+def abusive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How abusive every customer message is. A fifth of the readers' grades is held out, to measure the model on."""
+    return message_grades.grade_messages(_table(spark, tables_dir, "customer_messages"), F.col("message_id") % 5 == 0)
+
+
 def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without lines that spread over many sites."""
     return line_dedup.without_boilerplate(_table(spark, tables_dir, "documents"))

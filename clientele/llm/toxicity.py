@@ -61,15 +61,15 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(texts: list[np.ndarray], grade: np.ndarray) -> SeverityModel:
+def fit(texts: list[np.ndarray], grade: np.ndarray, top: int | None = None) -> SeverityModel:
     """A model of ``grade`` (0, 1, ...) over the distinct word hashes of each text.
 
     Accelerated gradient steps on the likelihood of the cumulative-link model, each followed by
     shrinking the weights (which sets most to zero) and putting the thresholds in
     order. With one grade only, or no texts, there is nothing to tell apart: the model
-    gives every text grade 0.
+    gives every text grade 0. ``top`` is the highest grade there is, by default the highest given.
     """
-    top = int(grade.max(initial=1))
+    top = top or int(grade.max(initial=1))
     count = np.array([(grade > k).sum() for k in range(top)], float)
     threshold = -np.log((count + 0.5) / (len(grade) - count + 0.5))
     word, at = np.unique(np.concatenate(texts), return_inverse=True) if texts else (np.zeros(0, np.uint64), np.zeros(0, int))

@@ -78,6 +78,14 @@ def test_identifiers_and_web_addresses():
     assert spans == {("url", "https://example.com/a?b=1"), ("account", "9f3c55aa10be"), ("account", "DE89 3704 0044 0532 0130 00")}
 
 
+def test_keys_are_marked_whole():
+    key = "0123456789abcdef" * 8  # made up
+    assert personal_data.find(f"token={key} and more", personal_data.anchors()) == [("account", 6, 6 + len(key))]
+    # Each of these could make every cue read on to the end.
+    for text in ("token" * 100_000, "token " * 100_000, "token a1 " * 100_000):
+        personal_data.find(text, personal_data.anchors())
+
+
 def test_long_runs_take_linear_time():
     for text in ("1" * 200_000, "a@" * 100_000, "+1(" * 70_000, "token" + " " * 200_000, "1." * 100_000):
         personal_data.find(text, personal_data.anchors())
