@@ -315,6 +315,11 @@ def select_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def sweep_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best of ten k-means runs for every number of segments from 2 to 9."""
+    return clustering.sweep_k(_standardized(spark, tables_dir))
+
+
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_customers(_features(spark, tables_dir), run_folder(spark, "segments"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clientele.operators import clustering, features, segmentation
 from clientele.plans import queries
@@ -49,6 +50,29 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert len(out) == 3 and len({r.segment for r in out}) == 3
 
 
+def test_sweep_reports_centres_that_explain_its_figures(spark):
+    # Made-up customers around three places, and a base of two distinct points.
+    rng = np.random.default_rng(7)
+    places = [(-5, 0, 0), (0, 5, 0), (5, 0, 5)]
+    rows = [(f"p{c}-{i}", *[float(v) for v in rng.normal(places[c], 0.3)]) for c in range(3) for i in range(40)]
+    schema = "customer_id string, z_recency double, z_frequency double, z_monetary double"
+    pts = spark.createDataFrame(rows, schema)
+    found = clustering.sweep_k(pts, range(2, 5), starts=3).collect()
+    assert [(r.k, r.starts, r.chosen) for r in found] == [(2, 3, False), (3, 3, True), (4, 3, False)]
+    x = np.array([r[1:] for r in rows])
+    for r in found:
+        apart = ((x[:, None] - np.array(r.centers)) ** 2).sum(axis=2)
+        assert len(r.centers) == r.k and r.inertia == pytest.approx(apart.min(axis=1).sum())
+        labelled = spark.createDataFrame([(*row, int(s)) for row, s in zip(rows, apart.argmin(axis=1))], schema + ", segment int")
+        assert r.silhouette == pytest.approx(segmentation.silhouette(labelled).first()["silhouette"], rel=0.05)
+    again = clustering.sweep_k(pts.orderBy(F.desc("customer_id")), range(2, 5), starts=3).collect()
+    for r, other in zip(found, again):
+        assert np.array(r.centers) == pytest.approx(np.array(other.centers))
+    two = spark.createDataFrame([("a", 0.0, 0.0, 0.0), ("b", 1.0, 0.0, 0.0), ("c", 1.0, 0.0, 0.0)], schema)
+    assert [r.k for r in clustering.sweep_k(two, starts=1).collect()] == [2]
+    assert clustering.sweep_k(two.where("false"), starts=1).count() == 0
+
+
 @pytest.mark.parametrize("centres", [
     [(0, 0, 0), (2, 1, 0), (0, 2, 2)],
     [(0, 0, 0), (0.3, 0.1, 0), (0.1, 0.3, 0.2)],  # clusters on top of each other: a mean near zero
