@@ -35,7 +35,7 @@ SAMPLE = 128
 #: How far the similarity of two samples may lie under that of the sets.
 SLACK = 0.2
 #: Counters for how common signatures are.
-SLOTS = 1 << 18
+SLOTS = 1 << 20
 #: Classes and signatures in a block of a key, about.
 BLOCK_CLASSES = 512
 BLOCK_SIGNATURES = 1 << 20
@@ -112,40 +112,49 @@ def _keys(classes: DataFrame, similarity: float) -> DataFrame:
 def compare_classes(table: pa.Table, similarity: float) -> pa.Table:
     """``node`` and ``links`` for the classes that meet under the keys of one task."""
     read = lru_cache(maxsize=2 * BLOCK_CLASSES)(_read)
-    rows = table.drop_columns(["fingerprint", "keys"]).to_pandas()
-    fingerprints, keys = table.column("fingerprint"), table.column("keys")
-    links: dict[int, int] = {}
-    for (_, key, x, y), found in rows.groupby(["range", "key", "x", "y"], sort=False):
-        found = found.sort_values(["length", "node"])
-        at, node, length = found.index.to_numpy(), found["node"].to_numpy(), found["length"].to_numpy()
-        guest, block = found["guest"].to_numpy(), found["block"].to_numpy()
-        sets = [read(fingerprints[int(i)].as_py()) for i in at]
+    table = table.combine_chunks()
+    node, length, guest, block, *place = (np.array(table.column(c)) for c in ("node", "length", "guest", "block", "y", "x", "key", "range"))
+    fingerprints, keys = table.column("fingerprint"), table.column("keys").combine_chunks()
+    key, held, ends = place[2], np.array(keys.flatten()), np.concatenate([[0], np.cumsum(keys.value_lengths())])
+    order = np.lexsort((node, length, *place))
+    new = np.any([np.diff(p[order]) != 0 for p in place], axis=0)
+    edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(order)]])
+    links = np.zeros(len(order), np.int64)
+    for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        at = order[first:last]
+        own, apart = ~guest[at], block[at]
+        across = place[0][at[0]] != place[1][at[0]]
+        reach = np.searchsorted(length[at], length[at] / similarity + 1e-9, "right")
         # Keys under the present one: two classes that share one of them meet there.
-        lower = [frozenset(k for k in keys[int(i)].as_py() if k < key) for i in at]
-        for k in range(len(at) - 1):
-            end = int(np.searchsorted(length, length[k] / similarity + 1e-9, "right"))
-            others = np.arange(k + 1, end)
-            others = others[~(guest[k] & guest[k + 1 : end]) & ((x == y) | (block[k] != block[k + 1 : end]))]
-            for o in others:
-                if lower[k].isdisjoint(lower[o]) and likeness(sets[k], sets[o], similarity - 1e-12) > 0:
-                    for n in (int(node[k]), int(node[o])):
-                        links[n] = links.get(n, 0) + 1
-    return pa.table({"node": pa.array(list(links), pa.int64()), "links": pa.array(list(links.values()), pa.int64())})
+        lower = [{k for k in held[ends[i] : ends[i + 1]].tolist() if k < key[i]} for i in at.tolist()]
+        for k in np.flatnonzero(reach > np.arange(1, len(at) + 1)).tolist():
+            others = own[k + 1 : reach[k]] | own[k]
+            if across:
+                others &= apart[k + 1 : reach[k]] != apart[k]
+            for o in (np.flatnonzero(others) + k + 1).tolist():
+                if lower[k].isdisjoint(lower[o]):
+                    one, two = (read(fingerprints[int(at[n])].as_py()) for n in (k, o))
+                    if likeness(one, two, similarity - 1e-12) > 0:
+                        links[at[k]] += 1
+                        links[at[o]] += 1
+    near = links > 0
+    return pa.table({"node": pa.array(node[near], pa.int64()), "links": pa.array(links[near])})
 
 
 def near_documents(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Per row of ``signed`` (``doc_id``, ``fingerprint``): its class and the classes near to it.
+    """The rows of ``signed``, which has ``doc_id`` and ``fingerprint``, with their class and the classes near to it.
 
     * ``class_id`` - least ``doc_id`` among the documents with the same fingerprint.
     * ``n_copies`` - documents in the class.
     * ``n_links``  - other classes with at least this ``similarity``.
 
-    Repeated rows count as copies. A null fingerprint has null in all three columns. Other
-    columns are left out. An empty table gives an empty one.
+    Repeated rows count as copies. A null fingerprint has null in all three columns. Columns of
+    these names are replaced. An empty table gives an empty one. ``signed`` is read twice.
     """
     ship_code(signed.sparkSession)
-    signed = signed.select("doc_id", "fingerprint", F.md5("fingerprint").alias("digest"))
-    classes = signed.where("fingerprint IS NOT NULL").groupBy("digest", "fingerprint").agg(
+    signed = signed.drop("class_id", "n_copies", "n_links")
+    digest = F.md5("fingerprint").alias("digest")
+    classes = signed.where("fingerprint IS NOT NULL").groupBy(digest, "fingerprint").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n_copies")
     )
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "fingerprint-classes")
@@ -164,9 +173,13 @@ def near_documents(signed: DataFrame, similarity: float = SIMILARITY) -> DataFra
     tasks = max(1, keys.count() // (4 * BLOCK_CLASSES))
     place = F.xxhash64("range", "key", "x", "y")
     task = F.when(F.col("blocks") > 1, place).otherwise(F.pmod(place, F.lit(tasks)))
-    compared = met.withColumn("task", task).drop("other", "blocks").groupBy("task").applyInArrow(
+    # A fixed number of partitions: few bytes can be much work here.
+    met = met.withColumn("task", task).drop("other", "blocks").repartition(int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "task")
+    compared = met.groupBy("task").applyInArrow(
         lambda table: compare_classes(table, similarity), "node bigint, links bigint"
     )
     links = compared.groupBy("node").agg(F.sum("links").alias("n_links"))
-    found = classes.join(links, "node", "left").select("digest", "class_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return signed.join(found, "digest", "left").select("doc_id", "class_id", "n_copies", "n_links")
+    found = classes.join(links, "node", "left").select(
+        F.col("digest").alias("_digest"), "class_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+    return signed.join(found, F.md5("fingerprint") == F.col("_digest"), "left").drop("_digest")
