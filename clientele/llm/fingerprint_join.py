@@ -49,8 +49,8 @@ def length_ranges(similarity: float) -> np.ndarray:
     return np.array(starts)
 
 
-def _read(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.uint32)
+def _read(fingerprint: bytes) -> np.ndarray:
+    return np.frombuffer(fingerprint, ">u4").astype(np.uint32)
 
 
 def _slot(signed: np.ndarray) -> np.ndarray:
@@ -153,8 +153,9 @@ def near_documents(signed: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """
     ship_code(signed.sparkSession)
     signed = signed.drop("class_id", "n_copies", "n_links")
-    digest = F.md5("fingerprint").alias("digest")
-    classes = signed.where("fingerprint IS NOT NULL").groupBy(digest, "fingerprint").agg(
+    # Packed signatures take half the space of their text.
+    packed = F.unhex("fingerprint").alias("fingerprint")
+    classes = signed.where("fingerprint IS NOT NULL").groupBy(F.md5("fingerprint").alias("digest"), packed).agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("n_copies")
     )
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "fingerprint-classes")
