@@ -91,6 +91,28 @@ def test_approx_silhouette_is_close_and_repeatable(spark, centres):
     assert again["silhouette"] == pytest.approx(est["silhouette"], rel=1e-9)
 
 
+def test_silhouette_counts_every_pair_when_blocks_lie_in_many_partitions(spark):
+    # Made-up points, enough for several blocks.
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(centre, 0.8, (1500, 3)) for centre in ((0, 0, 0), (2, 1, 0), (0, 2, 2))])
+    own = np.repeat(np.arange(3), 1500)
+    pts = spark.createDataFrame([(f"b{i}", *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, own))],
+                                "customer_id string, z_recency double, z_frequency double, z_monetary double, segment int")
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    sums = np.stack([apart[:, own == c].sum(axis=1) for c in range(3)], axis=1)
+    a = sums[np.arange(len(x)), own] / 1499
+    sums[np.arange(len(x)), own] = np.inf
+    b = sums.min(axis=1) / 1500
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        found = segmentation.silhouette(pts).first()["silhouette"]
+    finally:
+        spark.conf.set(key, before)
+    assert found == pytest.approx(((b - a) / np.maximum(a, b)).mean())
+
+
 def test_silhouette_cells_depend_on_the_shape_of_the_base_not_its_size(spark):
     # The same made-up customers, fifty times over: the mean silhouette hardly moves.
     rng = np.random.default_rng(5)
