@@ -50,6 +50,25 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert len(out) == 3 and len({r.segment for r in out}) == 3
 
 
+def test_more_starts_of_kmeans_take_hardly_more_jobs(spark):
+    # Made-up customers around three places.
+    rng = np.random.default_rng(7)
+    places = [(-5, 0, 0), (0, 5, 0), (5, 0, 5)]
+    rows = [(f"p{i}", *[float(v) for v in rng.normal(places[i % 3], 0.3)]) for i in range(120)]
+    pts = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double").cache()
+    pts.count()
+
+    def jobs(starts: int) -> int:
+        def last() -> int:
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        before = last()
+        clustering.fit_kmeans(pts, 3, starts=starts)
+        return last() - before
+
+    assert jobs(12) <= 3 * jobs(1)
+
+
 def test_sweep_reports_centres_that_explain_its_figures(spark):
     # Made-up customers around three places, and a base of two distinct points.
     rng = np.random.default_rng(7)
