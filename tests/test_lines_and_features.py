@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, features
 from clientele.operators.kpis import score_distribution_sql
@@ -54,3 +55,15 @@ def test_feature_job_plan_stays_in_the_jvm(spark, small_dir):
     plan = queries._features(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"):
         assert marker not in plan
+
+
+def test_key_check_spreads_many_lines_over_more_tasks(spark, monkeypatch):
+    # Made-up lines: one key three times, twice the same, and keys of one line.
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10, raising=False)
+    lines = spark.range(97).selectExpr(
+        "CAST(id AS string) AS invoice", "'A' AS stock_code", "'cup' AS description", "1 AS quantity", "timestamp_ntz'2021-01-01' AS invoice_date",
+        "CAST(1 AS decimal(18,4)) AS price", "'c' AS customer_id", "'EIRE' AS country")
+    again = lines.where("invoice = '5'")
+    found = cleaning.key_violations(lines.unionByName(again).unionByName(again.withColumn("quantity", F.lit(2))))
+    assert found.rdd.getNumPartitions() == 10
+    assert [tuple(r) for r in found.collect()] == [("5", "A", 3, 2)]
