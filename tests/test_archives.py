@@ -143,3 +143,11 @@ def test_union_batches_keeps_every_row(spark, small_dir):
     assert both.count() == landed.count() + 6
     from_books = both.where("archive_id IS NOT NULL")
     assert {(r.archive_id, r.source_file) for r in from_books.collect()} == {(1, None), (3, None)}
+
+
+def test_more_bytes_of_archives_are_spread_over_more_tasks(spark):
+    # Made-up uploads: 40 MB that are no archives.
+    uploads = spark.range(40).selectExpr("id AS archive_id", "'' AS path", "timestamp_ntz'2021-01-01' AS received_at",
+                                         "cast(repeat('x', 1 << 20) AS binary) AS content")
+    found = archives.archive_members(uploads)
+    assert found.rdd.getNumPartitions() == 5 and found.where("reason IS NOT NULL").count() == 40
