@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from clientele.operators import clustering, features, segmentation
@@ -69,6 +70,12 @@ def test_more_starts_of_kmeans_take_hardly_more_jobs(spark):
     assert jobs(12) <= 3 * jobs(1)
 
 
+def test_kmeans_refuses_points_without_a_place(spark):
+    pts = spark.createDataFrame([("a", 0.0, 0.0, 0.0), ("b", None, 0.0, 1.0)], "customer_id string, z_recency double, z_frequency double, z_monetary double")
+    with pytest.raises(PythonException, match="without null or NaN"):
+        clustering.fit_kmeans(pts, 2, starts=1)
+
+
 def test_sweep_reports_centres_that_explain_its_figures(spark):
     # Made-up customers around three places, and a base of two distinct points.
     rng = np.random.default_rng(7)
