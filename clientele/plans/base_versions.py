@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, features
+from clientele.session import run_folder
+from clientele.sources import versions as store
 from clientele.sources.versions import publish, read_table, versions
 
+# Months whose customers are ranked at a time.
+PARALLEL_MONTHS = 6
 _SUMMARY = "version int, landed_month string, customers bigint, churned bigint, monetary decimal(38,4)"
 
 
@@ -18,17 +23,32 @@ def publish_monthly(raw: DataFrame, table: str) -> None:
 
     A month's version is built from all lines received up to its end, so a line that lands
     late counts from the version in which it landed. Months that already have a version are
-    passed over: a run that was stopped goes on where it ended, and a monthly run reads the
-    lines once.
+    passed over: a run that was stopped goes on where it ended. However many months are
+    due, the lines are read as for one.
     """
-    landed = F.date_format("received_at", "yyyy-MM")
+    spark, landed = raw.sparkSession, F.date_format("received_at", "yyyy-MM")
     # One short text for each month of the data's time span.
-    months = sorted(r[0] for r in raw.select(landed).distinct().collect())
-    done = {r["name"] for r in versions(raw.sparkSession, table).select("name").collect()}
-    for month in months:
-        if month not in done:
-            known = cleaning.clean_lines(raw.where(landed <= month))
-            publish(features.customer_features(known), table, name=month)
+    months = sorted(r[0] for r in raw.where("received_at IS NOT NULL").select(landed).distinct().collect())
+    done = {r["name"] for r in versions(spark, table).select("name").collect()}
+    due = [month for month in months if month not in done]
+    if not due:
+        return
+    earlier = F.size(F.filter(F.array(*[F.lit(month) for month in due]), lambda month: month < landed))
+    known = raw.where(landed <= due[-1]).withColumn("_since", earlier)
+    states = features.line_features_by_state(cleaning.clean_lines(known, carry=["_since"]), len(due))
+    # In a folder for each month, so that a month reads its own customers only.
+    stored = store.publish(states, run_folder(spark, "customer_states"), ["_state"])
+
+    def customers(k: int) -> DataFrame:
+        return features.compared_customers(features.with_recency(stored.where(F.col("_state") == k).drop("_state")))
+
+    # Ranking the customers of a month takes many small jobs: later months are ranked while one is published.
+    pool = ThreadPoolExecutor(max_workers=PARALLEL_MONTHS)
+    try:
+        for month, table_then in zip(due, pool.map(customers, range(len(due)))):
+            publish(table_then, table, name=month)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def version_summary(spark, table: str) -> DataFrame:
