@@ -67,3 +67,13 @@ def test_key_check_spreads_many_lines_over_more_tasks(spark, monkeypatch):
     found = cleaning.key_violations(lines.unionByName(again).unionByName(again.withColumn("quantity", F.lit(2))))
     assert found.rdd.getNumPartitions() == 10
     assert [tuple(r) for r in found.collect()] == [("5", "A", 3, 2)]
+
+
+def test_key_check_deals_a_million_lines_to_more_tasks(spark, monkeypatch):
+    lines = spark.range(1_000_001).selectExpr(
+        "CAST(id AS string) AS invoice", "'A' AS stock_code", "'cup' AS description", "1 AS quantity", "timestamp_ntz'2021-01-01' AS invoice_date",
+        "CAST(1 AS decimal(18,4)) AS price", "'c' AS customer_id", "'EIRE' AS country")
+    dealt, repartition = [], type(lines).repartition
+    monkeypatch.setattr(type(lines), "repartition", lambda self, n, *by: dealt.append(n) or repartition(self, n, *by))
+    cleaning.key_violations(lines)
+    assert dealt == [5, 5]
