@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clientele import schemas
+from clientele import schemas, session
 from clientele.operators import cleaning, features
 from clientele.plans import base_versions, queries
 from clientele.session import run_folder
@@ -45,3 +45,13 @@ def test_more_months_do_not_read_the_lines_again(spark, small_dir, monkeypatch):
     monkeypatch.setattr(features, "line_features", lambda clean: calls.append(1) or build(clean))
     base_versions.publish_monthly(queries._raw(spark, small_dir).where("received_at < timestamp_ntz'2020-03-01'"), run_folder(spark, "versions"))
     assert not calls
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, late_lines, monkeypatch):
+    key, dealt, store = "spark.sql.shuffle.partitions", [], features.materialize
+    usual = spark.conf.get(key)
+    monkeypatch.setattr(session, "SHUFFLED_ROWS", 50, raising=False)
+    monkeypatch.setattr(features, "materialize", lambda rows: dealt.append(int(spark.conf.get(key))) or store(rows))
+    clean = cleaning.clean_lines(late_lines)
+    features.features_as_of(clean, [T(2021, 3, 1), T(2021, 5, 1)])
+    assert dealt[0] == -(-2 * clean.count() // 50) and spark.conf.get(key) == usual
