@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, features
-from clientele.session import run_folder
+from clientele.session import run_folder, tasks_for
 from clientele.sources import versions as store
 from clientele.sources.versions import publish, read_table, versions
 
@@ -33,11 +33,13 @@ def publish_monthly(raw: DataFrame, table: str) -> None:
     due = [month for month in months if month not in done]
     if not due:
         return
-    earlier = F.size(F.filter(F.array(*[F.lit(month) for month in due]), lambda month: month < landed))
-    known = raw.where(landed <= due[-1]).withColumn("_since", earlier)
+    # A row for each month: the number of due months that its lines come too late for.
+    arrivals = spark.createDataFrame([(month, sum(d < month for d in due)) for month in months if month <= due[-1]], "_landed string, _since int")
+    known = raw.withColumn("_landed", landed).join(F.broadcast(arrivals), "_landed")
     states = features.line_features_by_state(cleaning.clean_lines(known, carry=["_since"]), len(due))
-    # In a folder for each month, so that a month reads its own customers only.
-    stored = store.publish(states, run_folder(spark, "customer_states"), ["_state"])
+    with tasks_for(spark, raw.count()):
+        # In a folder for each month, so that a month reads its own customers only.
+        stored = store.publish(states, run_folder(spark, "customer_states"), ["_state"])
 
     def customers(k: int) -> DataFrame:
         return features.compared_customers(features.with_recency(stored.where(F.col("_state") == k).drop("_state")))
