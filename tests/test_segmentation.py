@@ -157,3 +157,13 @@ def test_migration_counts_every_customer_once(spark):
                                 "customer_id string, label string, monetary double")
     found = {(r.label_before, r.label_now): (r.customers, float(r.revenue)) for r in segmentation.segment_migration(before, now).collect()}
     assert found == {("Leais", "Leais"): (1, 1.5), ("Leais", "Champions"): (1, 2.0), ("Perdidos", "Champions"): (1, 4.0), (None, "Champions"): (2, 24.0)}
+
+
+def test_kmeans_step_holds_the_distances_of_one_run(monkeypatch):
+    held, squared = [], clustering._squared
+    monkeypatch.setattr(clustering, "_squared", lambda rows, centers: held.append(len(centers)) or squared(rows, centers))
+    block = np.array([[0.0], [1.0], [4.0]])
+    # The middle point is as near to the first centre as to the second, and goes to the first.
+    (sums, costs), = clustering._moved([block], [np.array([[0.0], [2.0]]), np.array([[0.0], [1.0], [5.0]])])
+    assert sums.tolist() == [[2, 1], [1, 4], [1, 0], [1, 1], [1, 4]] and costs.tolist() == [5, 1]
+    assert max(held) == 3
