@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from clientele import session
 from clientele.operators import cleaning, features
 from clientele.operators.kpis import score_distribution_sql
 from clientele.plans import queries
@@ -77,3 +78,14 @@ def test_key_check_deals_a_million_lines_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(type(lines), "repartition", lambda self, n, *by: dealt.append(n) or repartition(self, n, *by))
     cleaning.key_violations(lines)
     assert dealt == [5, 5]
+
+
+def test_key_check_reads_a_table_in_small_pieces(spark, small_dir, monkeypatch):
+    def pieces():
+        return queries._raw(spark, small_dir).rdd.getNumPartitions()
+
+    monkeypatch.setattr(session, "READ_BYTES", 10_000)
+    inside, store, usual = [], cleaning.materialize, pieces()
+    monkeypatch.setattr(cleaning, "materialize", lambda rows: inside.append(pieces()) or store(rows))
+    cleaning.key_violations(queries._clean(spark, small_dir))
+    assert inside[0] > 5 * usual and pieces() == usual
