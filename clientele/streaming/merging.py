@@ -36,9 +36,10 @@ def one_row_per_key(lines: DataFrame) -> DataFrame:
 
     Lines that agree in all line columns are one line delivered repeatedly and count once.
     Quantities and revenue are added up, the price is their quotient, and of other columns
-    the smallest value stays.
+    the smallest value stays. Equal lines have equal keys, so dealing the lines out by key
+    once serves both steps.
     """
-    distinct = lines.where(has_key()).select(*LINE_COLUMNS, "revenue").distinct()
+    distinct = lines.where(has_key()).select(*LINE_COLUMNS, "revenue").repartition(*KEY).distinct()
     smallest = ["description", "invoice_date", "customer_id", "country"]
     merged = distinct.groupBy(*KEY).agg(
         *[F.min(c).alias(c) for c in smallest], F.sum(F.col("quantity").cast("long")).alias("quantity"),

@@ -152,3 +152,8 @@ def test_forecast_beats_the_mean_and_ignores_later_lines(spark, tables_dir):
     earlier = clean.where(F.col("invoice_date") < F.lit(str(cutoff)).cast("timestamp_ntz"))
     again = forecast.customer_value_forecast(earlier, snapshot).where(F.col("cutoff") == F.lit(str(cutoff)).cast("timestamp_ntz"))
     assert {r.customer_id: r.forecast for r in again.collect()} == pytest.approx({r.customer_id: r.forecast for r in tested.collect()})
+
+
+def test_merge_deals_the_lines_out_once(spark, small_dir):
+    plan = merging.one_row_per_key(queries._clean(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
