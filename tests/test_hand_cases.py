@@ -123,3 +123,15 @@ def test_kpis_hold_accounts_of_any_size(spark):
 def test_customer_features_read_the_lines_three_times(spark, small_dir):
     lines = features.line_features(cleaning.clean_lines(read_invoice_lines(spark, small_dir)))
     assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
+
+
+def test_distinct_invoices_and_products_are_counted_without_copying_lines(spark):
+    # Made-up lines: an invoice of two moments, a line without invoice and one without product.
+    rows = [("1", "P1", 0, "A"), ("1", "P2", 30, "A"), (None, "P2", 40, "A"), ("2", "P1", 50, "A"), ("3", None, 0, "B")]
+    lines = spark.createDataFrame(
+        [(invoice, product, None, 1, T(2011, 1, 1) + dt.timedelta(days=day), 2.0, customer, "UK", T(2011, 8, 1), "f1") for invoice, product, day, customer in rows],
+        schemas.RAW_LINES)
+    counted = features.line_features(cleaning.clean_lines(lines))
+    got = {r.customer_id: (r.frequency, r.n_products, r.lines, r.monetary, r.avg_gap_days) for r in counted.collect()}
+    assert got == {"A": (2, 2, 4, Decimal(8), pytest.approx(50 / 3)), "B": (1, 0, 1, Decimal(2), None)}
+    assert "Expand" not in counted._jdf.queryExecution().executedPlan().toString()
